@@ -30,6 +30,11 @@ _OBJECT_PROBE = T.StructType(
 )
 
 
+# A double field the JSON writer emitted as a quoted non-finite value; the
+# leading brace or comma rules out text inside a string, where quotes are escaped.
+_QUOTED_NON_FINITE = r'([{,])("(?:distance_km|price)"):"(NaN|Infinity|-Infinity)"'
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -76,7 +81,10 @@ def encode_event(df: DataFrame, fields=EVENT_FIELDS) -> DataFrame:
     """Rows of the nine event fields to keyless UTF-8 JSON messages.
 
     Every field is written, a NULL as JSON ``null``; strings keep all Unicode
-    and doubles are JSON numbers.  Time strings are passed through unchanged.
+    and doubles are JSON numbers, NaN and infinities as the bare tokens the
+    parser accepts (the JSON writer would quote them).  Time strings are passed
+    through unchanged.
     """
     body = F.to_json(F.struct(*[F.col(n) for n in fields]), {"ignoreNullFields": "false"})
+    body = F.regexp_replace(body, _QUOTED_NON_FINITE, "$1$2:$3")
     return df.select(F.lit(None).cast("binary").alias("key"), body.cast("binary").alias("value"))

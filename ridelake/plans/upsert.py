@@ -26,7 +26,7 @@ from ridelake.operators.gold import (
     gold_partials,
     merge_partials,
 )
-from ridelake.sources.tables import path_exists
+from ridelake.sources.tables import path_exists, snapshot
 
 DEFAULT_SHARDS = 64
 
@@ -45,7 +45,8 @@ def upsert_groups(
     """Replace the stored rows of every group in ``rows``; add groups that are new.
 
     ``rows`` holds one complete row per touched group (NULL keys compared as
-    equal).  Only the shards holding those groups are rewritten.
+    equal) and must not be computed from the table at ``path`` itself.  Only
+    the shards holding those groups are rewritten.
     """
     spark = rows.sparkSession
     sharded = rows.withColumn(SHARD, table.shard(shards)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -116,8 +117,8 @@ def merge_increment(
     Repeats count each time; a group only new rows reach is added.
     """
     spark = new_silver.sparkSession
-    new = gold_partials(new_silver, table).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    staging = f"{root.rstrip('/')}/_staging"
+    with snapshot(gold_partials(new_silver, table), staging, format) as new:
         stored = spark.read.format(format).load(state_path(root, table))
         shard_ids = [
             r[SHARD]
@@ -126,11 +127,8 @@ def merge_increment(
         stored = stored.where(F.col(SHARD).isin(shard_ids)).drop(SHARD)
         new_keys = new.select(*table.keys)
         touched = stored.join(new_keys, _null_safe_keys(stored, new_keys, table.keys), "left_semi")
-        merged = merge_partials([touched, new], table).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        # The merged partials must not be recomputed after the state table
+        # changes, so both tables are upserted from a written copy.
+        with snapshot(merge_partials([touched, new], table), staging, format) as merged:
             upsert_groups(merged, state_path(root, table), table, shards, format)
             upsert_groups(finish(merged, table), gold_path(root, table), table, shards, format)
-        finally:
-            merged.unpersist()
-    finally:
-        new.unpersist()

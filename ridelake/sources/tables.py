@@ -95,6 +95,24 @@ def overwrite_table(
     _remove_own(spark, stage)
 
 
+@contextmanager
+def snapshot(df: DataFrame, folder: str, format: str = "parquet") -> Iterator[DataFrame]:
+    """Write ``df`` to a new folder and yield it read back; remove the folder afterwards.
+
+    A cached frame is not a snapshot: when a job writes a path, Spark
+    recomputes cached plans that read that path.  A written copy stays fixed
+    while the tables it was computed from are rewritten, and survives the
+    loss of executors.
+    """
+    spark = df.sparkSession
+    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.format(format).save(path)
+    try:
+        yield spark.read.format(format).load(path)
+    finally:
+        _remove_own(spark, path)
+
+
 @contextmanager
 def exclusive_writer(spark: SparkSession, root: str, name: str = "_writer.lock") -> Iterator[None]:
     """Hold a lock file under ``root`` so that two refreshes never overlap.
