@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.schemas import TIME_FIELDS
@@ -35,6 +35,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _session_zone() -> str | None:
+    session = SparkSession.getActiveSession()
+    return session.conf.get("spark.sql.session.timeZone") if session is not None else None
+
+
 def parse_time(
     text: Column | str,
     time_zone: str | None = "UTC",
@@ -45,20 +50,25 @@ def parse_time(
 
     An explicit "Z" or offset is honoured; text without one is read in
     ``time_zone`` (the session zone when ``None``).  A bare date is midnight.
+    When the session zone is ``time_zone`` the expression is one pattern test
+    and a cast; otherwise the zone is appended to zone-less text first.
     Unreadable or NULL text gives NULL, or with ``strict`` any present but
     unreadable text (the empty string included) fails the query.
     """
     raw = _col(text)
-    trimmed = F.btrim(raw, F.lit(_WHITE_SPACE))
     readable = raw.rlike(ISO_TIMESTAMP_PATTERN)
-    with_time = F.when(F.length(trimmed) == 10, F.concat(trimmed, F.lit("T00:00:00"))).otherwise(
-        trimmed
-    )
-    if time_zone is not None:
-        with_time = F.when(with_time.rlike(_ZONE_SUFFIX_PATTERN), with_time).otherwise(
+    if time_zone is None or time_zone == _session_zone():
+        # The cast reads text without an offset in the session zone already.
+        parsed = F.when(readable, raw.try_cast("timestamp"))
+    else:
+        trimmed = F.btrim(raw, F.lit(_WHITE_SPACE))
+        with_time = F.when(
+            F.length(trimmed) == 10, F.concat(trimmed, F.lit("T00:00:00"))
+        ).otherwise(trimmed)
+        with_zone = F.when(with_time.rlike(_ZONE_SUFFIX_PATTERN), with_time).otherwise(
             F.concat(with_time, F.lit(f" {time_zone}"))
         )
-    parsed = F.when(readable, with_time.try_cast("timestamp"))
+        parsed = F.when(readable, with_zone.try_cast("timestamp"))
     if not strict:
         return parsed
     name = label or (text if isinstance(text, str) else "time")

@@ -53,7 +53,7 @@ def upsert_groups(
     try:
         writer_options = {"partitionOverwriteMode": "dynamic"}
         if not path_exists(spark, path):
-            sharded.write.format(format).mode("overwrite").options(**writer_options).partitionBy(
+            sharded.repartition(SHARD).write.format(format).mode("overwrite").options(**writer_options).partitionBy(
                 SHARD
             ).save(path)
             return
@@ -64,7 +64,8 @@ def upsert_groups(
         current = spark.read.format(format).load(path).where(F.col(SHARD).isin(touched))
         keys = sharded.select(*table.keys)
         kept = current.join(keys, _null_safe_keys(current, keys, table.keys), "left_anti")
-        merged = kept.unionByName(sharded.select(*kept.columns))
+        # One writer per shard: each rewritten shard is a single file.
+        merged = kept.unionByName(sharded.select(*kept.columns)).repartition(SHARD)
         merged.write.format(format).mode("overwrite").options(**writer_options).partitionBy(
             SHARD
         ).save(path)
@@ -96,10 +97,10 @@ def build_incremental(
     partials = gold_partials(silver, table).withColumn(SHARD, table.shard(shards))
     partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        partials.write.format(format).mode("overwrite").partitionBy(SHARD).save(
+        partials.repartition(SHARD).write.format(format).mode("overwrite").partitionBy(SHARD).save(
             state_path(root, table)
         )
-        rows = finish(partials, table).withColumn(SHARD, table.shard(shards))
+        rows = finish(partials, table).withColumn(SHARD, table.shard(shards)).repartition(SHARD)
         rows.write.format(format).mode("overwrite").partitionBy(SHARD).save(gold_path(root, table))
     finally:
         partials.unpersist()

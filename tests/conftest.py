@@ -31,6 +31,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ridelake-tests-"))
         .getOrCreate()
     )
