@@ -42,17 +42,22 @@ def append_stream(
     format: str = "parquet",
     trigger: dict | None = None,
     query_name: str | None = None,
+    output_files: int | None = None,
 ) -> StreamingQuery:
     """Append each micro-batch of ``df`` to the table at ``path``, resuming from ``checkpoint``.
 
     A file sink and its checkpoint belong together: a fresh checkpoint over a
     sink that already holds data would silently skip rows, so it is refused.
+    ``output_files`` caps the files one micro-batch writes (a coalesce, no
+    shuffle), against many small files from small batches.
     """
     spark = df.sparkSession
     if not path_exists(spark, f"{checkpoint.rstrip('/')}/offsets") and path_exists(
         spark, f"{path.rstrip('/')}/_spark_metadata"
     ):
         raise RuntimeError(f"{path} was written under another checkpoint than {checkpoint}")
+    if output_files:
+        df = df.coalesce(output_files)
     writer = (
         df.writeStream.format(format)
         .outputMode("append")
@@ -72,9 +77,12 @@ def ingest_bronze(
     checkpoint: str,
     format: str = "parquet",
     trigger: dict | None = None,
+    output_files: int | None = None,
 ) -> StreamingQuery:
     """Stream topic records into the bronze table; one row per record."""
-    return append_stream(bronze_from_records(messages), path, checkpoint, format, trigger)
+    return append_stream(
+        bronze_from_records(messages), path, checkpoint, format, trigger, output_files=output_files
+    )
 
 
 def ingest_bronze_files(
@@ -85,14 +93,18 @@ def ingest_bronze_files(
     format: str = "parquet",
     trigger: dict | None = None,
     max_files_per_batch: int | None = None,
+    output_files: int | None = None,
 ) -> StreamingQuery:
     """Stream JSON-lines files from a landing folder into bronze; one row per line.
 
     The checkpoint records which files were taken, so a restart reads only
-    files that arrived since.
+    files that arrived since.  Many small landing files become many read
+    tasks; ``output_files`` keeps bronze from inheriting one file per task.
     """
     lines = read_landing_lines(spark, landing, max_files_per_batch=max_files_per_batch)
-    return append_stream(bronze_from_text(lines), path, checkpoint, format, trigger)
+    return append_stream(
+        bronze_from_text(lines), path, checkpoint, format, trigger, output_files=output_files
+    )
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:

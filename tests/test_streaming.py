@@ -39,7 +39,9 @@ def _land(records, folder, files=4, per_file=None):
 
 
 def _halves(records):
-    return records.where(F.col("offset") % 2 == 0), records.where(F.col("offset") % 2 == 1)
+    """All records in two landings, split on the sign of a hash of the payload."""
+    first = F.xxhash64("partition", "offset") < 0
+    return records.where(first), records.where(~first)
 
 
 def test_landed_lines_stream_into_bronze_across_restarts(spark, scratch):
