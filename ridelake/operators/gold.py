@@ -231,17 +231,20 @@ def sort_by_date_status(df: DataFrame) -> DataFrame:
 
 
 # --- DuckDB statements of the same results, used as independent checks. ----
-# Sums are exact, as above: finite values as decimal(38,10), the rest as doubles;
-# the decimal total goes through text so the engine rounds it once.
+# Sums are exact in the same way: finite values as integer parts of 1e-9
+# units, summed as integers, the rest as doubles.
 
 
 def _duckdb_total(column: str) -> str:
-    exact = f"NOT isnan({column}) AND abs({column}) < 1e15"
+    exact = f"NOT isnan({column}) AND abs({column}) < 1e6"
+    units = f"CAST(floor({column} * CAST(1e9 AS DOUBLE) + CAST(0.5 AS DOUBLE)) AS BIGINT)"
+    hi = f"sum(CASE WHEN {exact} THEN {units} >> 20 END)"
+    lo = f"sum(CASE WHEN {exact} THEN {units} & 1048575 END)"
     return (
         f"CASE WHEN count({column}) > 0 THEN "
-        f"coalesce(CAST(CAST(sum(CASE WHEN {exact} THEN CAST({column} AS DECIMAL(38,10)) END)"
-        f" AS VARCHAR) AS DOUBLE), 0) + coalesce(sum(CASE WHEN NOT ({exact}) THEN {column} END), 0)"
-        f" END"
+        f"coalesce((CAST({hi} AS DOUBLE) * CAST(1048576 AS DOUBLE) + CAST({lo} AS DOUBLE))"
+        f" / CAST(1e9 AS DOUBLE), CAST(0 AS DOUBLE))"
+        f" + coalesce(sum(CASE WHEN NOT ({exact}) THEN {column} END), CAST(0 AS DOUBLE)) END"
     )
 
 

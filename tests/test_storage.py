@@ -64,3 +64,19 @@ def test_silver_keeps_repeats_and_gold_reads_one_snapshot(spark, events, scratch
     silver_rows = tables["silver"].count()
     for name in ("hourly_revenue", "driver_stats", "ride_status_daily"):
         assert tables[name].agg(F.sum("total_rides")).first()[0] == silver_rows
+
+
+def test_a_late_event_changes_its_old_hour_after_the_next_refresh(spark, events, scratch):
+    land_events(events, scratch)
+    before = {r.event_hour: r.total_rides for r in refresh_tables(spark, scratch)["hourly_revenue"].collect()}
+    old_hour = sorted(h for h in before if h is not None)[0]
+    # Made up for the test: one ride created in the oldest hour, landed late.
+    late = spark.createDataFrame(
+        [("late-1", "p", "d", "completed", 1.0, 9.0, old_hour.strftime("%Y-%m-%dT%H:05:00"),
+          old_hour.strftime("%Y-%m-%dT%H:15:00"), old_hour.strftime("%Y-%m-%dT%H:20:00"))],
+        EVENT_SCHEMA,
+    )
+    land_events(events.unionByName(late), scratch)
+    after = {r.event_hour: r.total_rides for r in refresh_tables(spark, scratch)["hourly_revenue"].collect()}
+    assert after[old_hour] == before[old_hour] + 1
+    assert {h: n for h, n in after.items() if h != old_hour} == {h: n for h, n in before.items() if h != old_hour}

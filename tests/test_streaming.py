@@ -124,3 +124,21 @@ def test_upserted_gold_equals_batch_gold(spark, scratch, odd_records, table):
     merge_increment(clean_rides(bronze_from_records(odd_records.where(day >= 20))), scratch, table, shards=8)
     got = read_gold(spark, gold_path(scratch, table), table).collect()
     assert rows_of(got) == rows_of(gold(silver, table).collect())
+
+
+def test_refresh_after_part_of_the_stream_and_after_all_of_it(spark, scratch):
+    from ridelake.plans.refresh import refresh_tables, table_path
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    bronze, checkpoint = table_path(scratch, "bronze"), os.path.join(scratch, "ckpt")
+    for name, lines in (("a.jsonl", edge_cases.MESSAGES[:6]), ("b.jsonl", edge_cases.MESSAGES[6:])):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+            f.write("".join(line + "\n" for line in lines))
+        run_until_caught_up(ingest_bronze_files(spark, landing, bronze, checkpoint, trigger=CAUGHT_UP))
+        tables = refresh_tables(spark, scratch)
+    hourly = tables["hourly_revenue"].orderBy(F.col("event_hour").asc_nulls_first()).collect()
+    assert [(r.event_hour, r.total_rides) for r in hourly] == [
+        (row[0], row[1]) for row in edge_cases.HOURLY_REVENUE
+    ]
+    assert tables["silver"].count() == 8
