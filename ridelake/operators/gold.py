@@ -34,6 +34,7 @@ from ridelake.operators.cleaning import SILVER_CTE_SQL
 from ridelake.schemas import (
     DRIVER_STATS_SCHEMA,
     HOURLY_REVENUE_SCHEMA,
+    PASSENGER_STATS_SCHEMA,
     RIDE_STATUS_DAILY_SCHEMA,
 )
 
@@ -175,6 +176,44 @@ RIDE_STATUS_DAILY = GoldTable(
 GOLD_TABLES = (HOURLY_REVENUE, DRIVER_STATS, RIDE_STATUS_DAILY)
 
 
+def _completed_price():
+    return F.when(F.col("status") == "completed", F.col("price"))
+
+
+# The passenger side of driver_stats: what each passenger rode, cancelled and
+# paid.  Unlike revenue, spend counts completed rides only.
+PASSENGER_STATS = GoldTable(
+    name="passenger_stats",
+    keys=("passenger_id",),
+    key_columns=lambda: {"passenger_id": F.col("passenger_id")},
+    partials=lambda: [
+        _count(),
+        F.count_if(F.col("status") == "completed").alias("completed_n"),
+        F.count_if(F.col("status") == "cancelled").alias("cancelled_n"),
+        *sum_parts(_completed_price(), "spend"),
+        *sum_parts("price", "price"),
+        *sum_parts("distance_km", "distance"),
+    ],
+    merges=lambda: [
+        *_merge_counts("rows", "completed_n", "cancelled_n"),
+        *merge_sum_parts("spend"),
+        *merge_sum_parts("price"),
+        *merge_sum_parts("distance"),
+    ],
+    finish=lambda: [
+        F.col("passenger_id"),
+        F.col("rows").alias("total_rides"),
+        F.col("completed_n").alias("completed_rides"),
+        F.col("cancelled_n").alias("cancelled_rides"),
+        F.coalesce(total_of("spend"), F.lit(0.0)).alias("completed_spend"),
+        mean_of("price").alias("avg_price"),
+        mean_of("distance").alias("avg_distance_km"),
+    ],
+    shard=_hash_shard("passenger_id"),
+    schema=PASSENGER_STATS_SCHEMA,
+)
+
+
 def gold_partials(silver: DataFrame, table: GoldTable) -> DataFrame:
     """One row of partial aggregates per group of ``table`` over ``silver``."""
     keyed = silver.withColumns(table.key_columns())
@@ -220,6 +259,11 @@ def ride_status_daily(silver: DataFrame) -> DataFrame:
     return gold(silver, RIDE_STATUS_DAILY)
 
 
+def passenger_stats(silver: DataFrame) -> DataFrame:
+    """Per passenger: rides, completed and cancelled rides, spend on completed rides, averages."""
+    return gold(silver, PASSENGER_STATS)
+
+
 def sort_by_hour(df: DataFrame) -> DataFrame:
     """Global ascending sort on ``event_hour``, NULL first."""
     return df.orderBy(F.col("event_hour").asc_nulls_first())
@@ -287,3 +331,15 @@ FROM silver GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
 )
 
 PREVIEW_HOURLY_REVENUE_SQL = f"SELECT * FROM ({HOURLY_REVENUE_SQL}) ORDER BY event_hour NULLS FIRST LIMIT 40"
+
+PASSENGER_STATS_SQL = (
+    SILVER_CTE_SQL
+    + f"""SELECT passenger_id,
+       CAST(count(*) AS BIGINT) AS total_rides,
+       CAST(count(*) FILTER (WHERE status = 'completed') AS BIGINT) AS completed_rides,
+       CAST(count(*) FILTER (WHERE status = 'cancelled') AS BIGINT) AS cancelled_rides,
+       coalesce({_duckdb_total("CASE WHEN status = 'completed' THEN price END")}, 0) AS completed_spend,
+       {_duckdb_mean('price')} AS avg_price,
+       {_duckdb_mean('distance_km')} AS avg_distance_km
+FROM silver GROUP BY 1"""
+)

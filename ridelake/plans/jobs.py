@@ -110,6 +110,11 @@ def ride_status_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _gold_job(spark, source_dir, gold.RIDE_STATUS_DAILY)
 
 
+def passenger_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overwrite the passenger statistics table and return it."""
+    return _gold_job(spark, source_dir, gold.PASSENGER_STATS)
+
+
 def refresh_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the events as bronze, run the scheduled refresh, report each table's rows."""
     root = work_root(spark, "refresh")

@@ -87,6 +87,18 @@ RIDE_STATUS_DAILY_SCHEMA = T.StructType(
     ]
 )
 
+PASSENGER_STATS_SCHEMA = T.StructType(
+    [
+        _field("passenger_id", T.StringType()),
+        _field("total_rides", T.LongType()),
+        _field("completed_rides", T.LongType()),
+        _field("cancelled_rides", T.LongType()),
+        _field("completed_spend", T.DoubleType()),
+        _field("avg_price", T.DoubleType()),
+        _field("avg_distance_km", T.DoubleType()),
+    ]
+)
+
 # Columns of a record read from the message topic (the Kafka source's shape).
 TOPIC_RECORD_SCHEMA = T.StructType(
     [

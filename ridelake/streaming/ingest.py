@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.messages import decode_payload, flatten_event, parse_event
 from ridelake.functions.times import parse_times
+from ridelake.operators.quality import quarantine_malformed
 from ridelake.schemas import EVENT_FIELDS
 from ridelake.sources.tables import path_exists
 from ridelake.sources.topic import read_landing_lines
@@ -85,6 +86,22 @@ def ingest_bronze(
     )
 
 
+def quarantine_stream(
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    format: str = "parquet",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Stream a copy of every record whose payload yields no event into its own table.
+
+    It runs beside :func:`ingest_bronze` over the same topic, with its own
+    checkpoint, so each sink keeps its own exactly-once progress; bronze still
+    gets its all-NULL row for each such record.
+    """
+    return append_stream(quarantine_malformed(messages), path, checkpoint, format, trigger)
+
+
 def ingest_bronze_files(
     spark: SparkSession,
     landing: str,

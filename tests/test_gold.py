@@ -79,6 +79,7 @@ STATEMENTS = [
     ("hourly_revenue", jobs.hourly_revenue_job, gold.HOURLY_REVENUE_SQL),
     ("driver_stats", jobs.driver_stats_job, gold.DRIVER_STATS_SQL),
     ("ride_status_daily", jobs.ride_status_daily_job, gold.RIDE_STATUS_DAILY_SQL),
+    ("passenger_stats", jobs.passenger_stats_job, gold.PASSENGER_STATS_SQL),
     ("status_value_counts", jobs.status_value_counts_job, quality.STATUS_VALUE_COUNTS_SQL),
     ("duplicate_ride_ids", jobs.duplicate_ride_ids_job, quality.DUPLICATE_RIDE_IDS_SQL),
     ("null_counts", jobs.null_counts_job, quality.NULL_COUNTS_SQL),

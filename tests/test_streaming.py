@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators.cleaning import clean_rides
-from ridelake.operators.gold import GOLD_TABLES, gold
+from ridelake.operators.gold import GOLD_TABLES, PASSENGER_STATS, gold
+from ridelake.operators.quality import quarantine_malformed
 from ridelake.plans.upsert import build_incremental, gold_path, merge_increment, read_gold
 from ridelake.sources.topic import read_messages
 from ridelake.streaming.gold_stream import stream_gold
@@ -17,6 +18,7 @@ from ridelake.streaming.ingest import (
     bronze_from_records,
     ingest_bronze,
     ingest_bronze_files,
+    quarantine_stream,
     run_until_caught_up,
 )
 
@@ -24,6 +26,7 @@ import edge_cases
 from conftest import rows_of
 
 CAUGHT_UP = {"availableNow": True}
+INCREMENTAL = GOLD_TABLES + (PASSENGER_STATS,)
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +104,7 @@ def test_micro_batches_respect_the_cap(spark, scratch, odd_records):
     assert max(sizes) <= 300 and sum(sizes) == odd_records.count()
 
 
-@pytest.mark.parametrize("table", GOLD_TABLES, ids=[t.name for t in GOLD_TABLES])
+@pytest.mark.parametrize("table", INCREMENTAL, ids=[t.name for t in INCREMENTAL])
 def test_streamed_gold_equals_batch_gold(spark, scratch, odd_records, table):
     landing = os.path.join(scratch, "landing")
     path, checkpoint = os.path.join(scratch, "gold"), os.path.join(scratch, "ckpt")
@@ -113,7 +116,7 @@ def test_streamed_gold_equals_batch_gold(spark, scratch, odd_records, table):
     assert rows_of(read_gold(spark, path, table).collect()) == rows_of(expected.collect())
 
 
-@pytest.mark.parametrize("table", GOLD_TABLES, ids=[t.name for t in GOLD_TABLES])
+@pytest.mark.parametrize("table", INCREMENTAL, ids=[t.name for t in INCREMENTAL])
 def test_upserted_gold_equals_batch_gold(spark, scratch, odd_records, table):
     silver = clean_rides(bronze_from_records(odd_records))
     day = F.dayofmonth("timestamp")
@@ -142,3 +145,13 @@ def test_refresh_after_part_of_the_stream_and_after_all_of_it(spark, scratch):
         (row[0], row[1]) for row in edge_cases.HOURLY_REVENUE
     ]
     assert tables["silver"].count() == 8
+
+
+def test_quarantine_stream_keeps_every_record_without_an_object(spark, scratch, odd_records):
+    landing, path = os.path.join(scratch, "landing"), os.path.join(scratch, "quarantine")
+    _land(odd_records, landing)
+    messages = read_messages(spark, format="parquet", path=landing)
+    run_until_caught_up(quarantine_stream(messages, path, os.path.join(scratch, "ckpt"), trigger=CAUGHT_UP))
+    expected = quarantine_malformed(odd_records).collect()
+    assert len(expected) > 0
+    assert rows_of(spark.read.parquet(path).collect()) == rows_of(expected)
