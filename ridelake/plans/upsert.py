@@ -86,36 +86,45 @@ def read_gold(spark: SparkSession, path: str, table: GoldTable, format: str = "p
     return spark.read.format(format).load(path).select(*table.schema.fieldNames())
 
 
+APPLIED = "applied_increment"
+
+
 def build_incremental(
     silver: DataFrame,
     root: str,
     table: GoldTable,
+    increment: int = 0,
     shards: int = DEFAULT_SHARDS,
     format: str = "parquet",
 ) -> None:
-    """Create the state and gold tables of ``table`` from a first silver snapshot."""
-    partials = gold_partials(silver, table).withColumn(SHARD, table.shard(shards))
-    partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        partials.repartition(SHARD).write.format(format).mode("overwrite").partitionBy(SHARD).save(
-            state_path(root, table)
-        )
-        rows = finish(partials, table).withColumn(SHARD, table.shard(shards)).repartition(SHARD)
+    """Create the state and gold tables of ``table`` from a first silver snapshot.
+
+    ``increment`` labels this first snapshot; later merges use larger labels.
+    """
+    staging = f"{root.rstrip('/')}/_staging"
+    partials = gold_partials(silver, table).withColumn(APPLIED, F.lit(increment).cast("long"))
+    with snapshot(partials, staging, format) as stored:
+        sharded = stored.withColumn(SHARD, table.shard(shards)).repartition(SHARD)
+        sharded.write.format(format).mode("overwrite").partitionBy(SHARD).save(state_path(root, table))
+        rows = finish(stored, table).withColumn(SHARD, table.shard(shards)).repartition(SHARD)
         rows.write.format(format).mode("overwrite").partitionBy(SHARD).save(gold_path(root, table))
-    finally:
-        partials.unpersist()
 
 
 def merge_increment(
     new_silver: DataFrame,
     root: str,
     table: GoldTable,
+    increment: int,
     shards: int = DEFAULT_SHARDS,
     format: str = "parquet",
 ) -> None:
     """Merge silver rows that arrived since the last build or merge into ``table``.
 
-    Repeats count each time; a group only new rows reach is added.
+    Increments are merged in rising order of ``increment``.  Each state row
+    records the last increment it absorbed, so merging the same increment
+    again -- after a failure between the state and gold writes, say -- leaves
+    every group as it is.  Repeats within an increment count each time; a
+    group only new rows reach is added.
     """
     spark = new_silver.sparkSession
     staging = f"{root.rstrip('/')}/_staging"
@@ -128,8 +137,16 @@ def merge_increment(
         stored = stored.where(F.col(SHARD).isin(shard_ids)).drop(SHARD)
         new_keys = new.select(*table.keys)
         touched = stored.join(new_keys, _null_safe_keys(stored, new_keys, table.keys), "left_semi")
+        absorbed = touched.where(F.col(APPLIED) >= increment)
+        absorbed_keys = absorbed.select(*table.keys)
+        pending = new.join(
+            absorbed_keys, _null_safe_keys(new, absorbed_keys, table.keys), "left_anti"
+        )
+        merged = merge_partials(
+            [touched.where(F.col(APPLIED) < increment).drop(APPLIED), pending], table
+        ).withColumn(APPLIED, F.lit(increment).cast("long"))
         # The merged partials must not be recomputed after the state table
         # changes, so both tables are upserted from a written copy.
-        with snapshot(merge_partials([touched, new], table), staging, format) as merged:
-            upsert_groups(merged, state_path(root, table), table, shards, format)
-            upsert_groups(finish(merged, table), gold_path(root, table), table, shards, format)
+        with snapshot(merged.unionByName(absorbed), staging, format) as result:
+            upsert_groups(result, state_path(root, table), table, shards, format)
+            upsert_groups(finish(result, table), gold_path(root, table), table, shards, format)

@@ -120,15 +120,45 @@ def test_streamed_gold_equals_batch_gold(spark, scratch, odd_records, table):
 def test_upserted_gold_equals_batch_gold(spark, scratch, odd_records, table):
     silver = clean_rides(bronze_from_records(odd_records))
     day = F.dayofmonth("timestamp")
-    build_incremental(clean_rides(bronze_from_records(odd_records.where(day < 12))), scratch, table, shards=8)
-    merge_increment(
-        clean_rides(bronze_from_records(odd_records.where((day >= 12) & (day < 20)))), scratch, table, shards=8
-    )
-    merge_increment(clean_rides(bronze_from_records(odd_records.where(day >= 20))), scratch, table, shards=8)
+    build_incremental(clean_rides(bronze_from_records(odd_records.where(day < 12))), scratch, table, 0, shards=8)
+    middle = clean_rides(bronze_from_records(odd_records.where((day >= 12) & (day < 20))))
+    merge_increment(middle, scratch, table, 1, shards=8)
+    # Merging the same increment again changes nothing.
+    merge_increment(middle, scratch, table, 1, shards=8)
+    merge_increment(clean_rides(bronze_from_records(odd_records.where(day >= 20))), scratch, table, 2, shards=8)
     got = read_gold(spark, gold_path(scratch, table), table).collect()
     assert rows_of(got) == rows_of(gold(silver, table).collect())
 
 
+def test_a_merge_interrupted_after_the_state_write_can_be_rerun(spark, scratch, odd_records):
+    from ridelake.operators.gold import HOURLY_REVENUE
+    from ridelake.plans import upsert
+
+    table = HOURLY_REVENUE
+    day = F.dayofmonth("timestamp")
+    build_incremental(clean_rides(bronze_from_records(odd_records.where(day < 15))), scratch, table, 0, shards=8)
+    late = clean_rides(bronze_from_records(odd_records.where(day >= 15)))
+    real_upsert = upsert.upsert_groups
+    calls = []
+
+    def fail_on_gold(rows, path, *args, **kwargs):
+        if "/gold/" in path:
+            raise RuntimeError("made up for the test: the job dies before the gold write")
+        calls.append(path)
+        return real_upsert(rows, path, *args, **kwargs)
+
+    upsert.upsert_groups = fail_on_gold
+    try:
+        with pytest.raises(RuntimeError, match="dies before the gold write"):
+            merge_increment(late, scratch, table, 1, shards=8)
+    finally:
+        upsert.upsert_groups = real_upsert
+    assert calls, "the state table was written before the failure"
+    merge_increment(late, scratch, table, 1, shards=8)
+    got = read_gold(spark, gold_path(scratch, table), table).collect()
+    assert rows_of(got) == rows_of(gold(clean_rides(bronze_from_records(odd_records)), table).collect())
+
+
 def test_refresh_after_part_of_the_stream_and_after_all_of_it(spark, scratch):
     from ridelake.plans.refresh import refresh_tables, table_path
 
