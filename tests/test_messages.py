@@ -18,7 +18,7 @@ from ridelake.operators.cleaning import clean_rides
 from ridelake.schemas import BRONZE_SCHEMA, EVENT_FIELDS
 from ridelake.streaming.ingest import bronze_from_records, bronze_from_text
 
-from edge_cases import MESSAGES, SILVER_RIDES, message_records
+from edge_cases import SILVER_RIDES, message_records
 
 
 def _parse(spark, texts):
