@@ -9,7 +9,7 @@ task rather than a skewed reducer.  The same partials back the incremental
 upsert and the streaming tables, and their sums are exact (see
 :mod:`ridelake.functions.measures`), so every route gives identical rows.
 
-Semantics kept from the source jobs: revenue sums every status, cancelled
+Semantics: revenue sums every status, cancelled
 included; ``total_rides`` counts rows, repeats included; hours and days come
 from ``created_at_ts``; a NULL key is its own group; status matching is exact.
 """
@@ -26,6 +26,8 @@ from ridelake.functions.measures import (
     completion_rate,
     mean_of,
     merge_sum_parts,
+    status_flag,
+    status_flag_or_zero,
     sum_parts,
     total_of,
 )
@@ -88,23 +90,23 @@ HOURLY_REVENUE = GoldTable(
     partials=lambda: [
         _count(),
         *sum_parts("price", "price"),
-        F.count("status").alias("status_n"),
-        F.count_if(F.col("status") == "completed").alias("completed_n"),
-        F.count_if(F.col("status") == "requested").alias("requested_n"),
+        # A sum of 0/1 flags is NULL when every status is NULL, in any partial
+        # and after merging, so it merges as a plain sum.
+        F.sum(status_flag("status", "completed")).alias("completed_n"),
+        F.sum(status_flag("status", "requested")).alias("requested_n"),
     ],
     merges=lambda: [
         *_merge_counts("rows"),
         *merge_sum_parts("price"),
-        *_merge_counts("status_n", "completed_n", "requested_n"),
+        *_merge_counts("completed_n", "requested_n"),
     ],
     finish=lambda: [
         F.col("event_hour"),
         F.col("rows").alias("total_rides"),
         total_of("price").alias("total_revenue"),
         mean_of("price").alias("avg_price"),
-        # Summing a 0/1 flag is NULL when every status of the hour is NULL.
-        F.when(F.col("status_n") > 0, F.col("completed_n")).alias("completed_rides"),
-        F.when(F.col("status_n") > 0, F.col("requested_n")).alias("requested_rides"),
+        F.col("completed_n").cast("long").alias("completed_rides"),
+        F.col("requested_n").cast("long").alias("requested_rides"),
     ],
     shard=_day_shard("event_hour"),
     order=("event_hour",),
@@ -120,7 +122,7 @@ DRIVER_STATS = GoldTable(
         *sum_parts("price", "price"),
         *sum_parts("distance_km", "distance"),
         *sum_parts("ride_duration_minutes", "duration"),
-        F.count_if(F.col("status") == "completed").alias("completed_n"),
+        F.sum(status_flag_or_zero("status", "completed")).alias("completed_n"),
     ],
     merges=lambda: [
         *_merge_counts("rows"),
@@ -137,7 +139,7 @@ DRIVER_STATS = GoldTable(
         mean_of("distance").alias("avg_distance_km"),
         mean_of("duration").alias("avg_ride_duration_minutes"),
         # A NULL status counts as not completed.
-        F.col("completed_n").alias("completed_rides"),
+        F.col("completed_n").cast("long").alias("completed_rides"),
         completion_rate("completed_n", "rows").alias("completion_rate"),
     ],
     shard=_hash_shard("driver_id"),

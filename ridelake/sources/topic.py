@@ -1,7 +1,7 @@
 """The ride event topic: reading records as a stream, publishing events to it.
 
 In production the topic is Kafka; the source and sink are Spark's own Kafka
-connector, configured here with the defaults of the original deployment.  Any
+connector, with defaults for a local broker and the ``ride_events`` topic.  Any
 file format also works as the record source (a folder that a copy of the
 topic is landed in), which is how the jobs run without a broker.
 """
@@ -29,6 +29,7 @@ def read_messages(
     starting_offsets: str = "earliest",
     max_records_per_batch: int | None = None,
     max_files_per_batch: int | None = None,
+    min_partitions: int | None = None,
     **options: str,
 ) -> DataFrame:
     """Topic records as a streaming frame with the Kafka source's columns.
@@ -36,6 +37,8 @@ def read_messages(
     ``max_records_per_batch`` caps the records of one micro-batch on Kafka
     (``maxOffsetsPerTrigger``); a file source is capped by files instead
     (``max_files_per_batch``), which bounds records when files are bounded.
+    ``min_partitions`` lets Kafka split a large topic partition into several
+    read tasks, so a partition holding much of the traffic is not one task.
     The start position applies only when the query has no checkpoint yet.
     """
     reader = spark.readStream.format(format)
@@ -47,6 +50,8 @@ def read_messages(
         )
         if max_records_per_batch is not None:
             reader = reader.option("maxOffsetsPerTrigger", int(max_records_per_batch))
+        if min_partitions is not None:
+            reader = reader.option("minPartitions", int(min_partitions))
     else:
         reader = reader.schema(schema)
         if max_files_per_batch is not None:
