@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime, timezone
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -137,12 +138,41 @@ def exclusive_writer(spark: SparkSession, root: str, name: str = "_writer.lock")
     """Hold a lock file under ``root`` so that two refreshes never overlap.
 
     The file is created atomically on HDFS-like stores; a second writer fails
-    at once instead of interleaving overwrites with the first.
+    at once instead of interleaving overwrites with the first.  The file names
+    the holder (application id and start time); one left behind by a writer
+    that died must be removed by an operator before the next refresh.
     """
     fs, lock = _hadoop_path(spark, f"{root.rstrip('/')}/{name}")
-    if not fs.createNewFile(lock):
-        raise RuntimeError(f"another writer holds {root}/{name}")
+    try:
+        out = fs.create(lock, False)
+    except Exception as error:
+        holder = _read_small(fs, lock)
+        raise RuntimeError(f"another writer holds {root}/{name}: {holder}") from error
+    stamp = f"{spark.sparkContext.applicationId} since {datetime.now(timezone.utc).isoformat()}"
+    out.write(bytearray(stamp.encode("utf-8")))
+    out.close()
     try:
         yield
     finally:
         fs.delete(lock, False)
+
+
+def _read_small(fs, path) -> str:
+    try:
+        stream = fs.open(path)
+        try:
+            return _drain(stream)
+        finally:
+            stream.close()
+    except Exception:
+        return "unknown holder"
+
+
+def _drain(stream) -> str:
+    chunks = []
+    while True:
+        b = stream.read()
+        if b < 0 or len(chunks) > 512:
+            break
+        chunks.append(b)
+    return bytes(chunks).decode("utf-8", "replace")

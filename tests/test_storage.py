@@ -52,7 +52,7 @@ def test_a_failed_overwrite_leaves_the_previous_table(spark, events, scratch):
 def test_refreshes_do_not_overlap(spark, events, scratch):
     land_events(events, scratch)
     with exclusive_writer(spark, scratch):
-        with pytest.raises(RuntimeError, match="another writer"):
+        with pytest.raises(RuntimeError, match=f"another writer holds .*{spark.sparkContext.applicationId}"):
             refresh_tables(spark, scratch)
     refresh_tables(spark, scratch)
 
