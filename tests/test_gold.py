@@ -140,3 +140,20 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, small_dir):
     hourly_plan = _plan(hourly_revenue(silver))
     assert "ReadSchema: struct<status:string,price:double,start_time:string,end_time:string,created_at:string>" in hourly_plan
     assert hourly_plan.count("Exchange hashpartitioning") == 1
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, small_dir):
+    def hourly_and_daily():
+        silver = jobs._silver(spark, small_dir)
+        return (
+            rows_of(hourly_revenue(silver).collect()),
+            rows_of(ride_status_daily(silver).collect()),
+        )
+
+    in_utc = hourly_and_daily()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        elsewhere = hourly_and_daily()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == in_utc
