@@ -14,7 +14,7 @@ from ridelake.plans import jobs
 from ridelake.streaming.ingest import bronze_from_records
 
 import edge_cases
-from conftest import duckdb_rows, rows_of
+from compare import duckdb_rows, rows_of
 
 
 def _close(a, b):

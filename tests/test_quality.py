@@ -13,7 +13,7 @@ import pytest
 from ridelake.plans import jobs
 from ridelake.schemas import EVENT_FIELDS
 
-from conftest import rows_of
+from compare import rows_of
 
 ISO = re.compile(r"\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\s*")
 

@@ -23,7 +23,7 @@ from ridelake.streaming.ingest import (
 )
 
 import edge_cases
-from conftest import rows_of
+from compare import rows_of
 
 CAUGHT_UP = {"availableNow": True}
 INCREMENTAL = GOLD_TABLES + (PASSENGER_STATS,)
