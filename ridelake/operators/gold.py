@@ -35,6 +35,7 @@ from ridelake.functions.times import event_hour, ride_date
 from ridelake.operators.cleaning import SILVER_CTE_SQL
 from ridelake.schemas import (
     DRIVER_STATS_SCHEMA,
+    HOURLY_REVENUE_BY_STATUS_SCHEMA,
     HOURLY_REVENUE_SCHEMA,
     PASSENGER_STATS_SCHEMA,
     RIDE_STATUS_DAILY_SCHEMA,
@@ -261,6 +262,32 @@ def ride_status_daily(silver: DataFrame) -> DataFrame:
     return gold(silver, RIDE_STATUS_DAILY)
 
 
+# Hourly revenue split by exact status: revenue counts every status, so this
+# shows how much of an hour's revenue comes from cancelled or requested rides.
+HOURLY_REVENUE_BY_STATUS = GoldTable(
+    name="hourly_revenue_by_status",
+    keys=("event_hour", "status"),
+    key_columns=lambda: {"event_hour": event_hour("created_at_ts"), "status": F.col("status")},
+    partials=lambda: [_count(), *sum_parts("price", "price")],
+    merges=lambda: [*_merge_counts("rows"), *merge_sum_parts("price")],
+    finish=lambda: [
+        F.col("event_hour"),
+        F.col("status"),
+        F.col("rows").alias("total_rides"),
+        total_of("price").alias("total_revenue"),
+        mean_of("price").alias("avg_price"),
+    ],
+    shard=_day_shard("event_hour"),
+    order=("event_hour", "status"),
+    schema=HOURLY_REVENUE_BY_STATUS_SCHEMA,
+)
+
+
+def hourly_revenue_by_status(silver: DataFrame) -> DataFrame:
+    """Per hour of creation and status: rides, revenue and average price."""
+    return gold(silver, HOURLY_REVENUE_BY_STATUS)
+
+
 def passenger_stats(silver: DataFrame) -> DataFrame:
     """Per passenger: rides, completed and cancelled rides, spend on completed rides, averages."""
     return gold(silver, PASSENGER_STATS)
@@ -345,3 +372,12 @@ PASSENGER_STATS_SQL = (
        {_duckdb_mean('distance_km')} AS avg_distance_km
 FROM silver GROUP BY 1"""
 )
+
+HOURLY_REVENUE_BY_STATUS_SQL = (
+    SILVER_CTE_SQL
+    + f"""SELECT date_trunc('hour', created_at_ts) AS event_hour, status,
+       CAST(count(*) AS BIGINT) AS total_rides,
+       {_duckdb_total('price')} AS total_revenue,
+       {_duckdb_mean('price')} AS avg_price
+FROM silver GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
+)

@@ -110,6 +110,11 @@ def ride_status_daily_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _gold_job(spark, source_dir, gold.RIDE_STATUS_DAILY)
 
 
+def hourly_revenue_by_status_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overwrite the hourly revenue by status table (sorted) and return it."""
+    return _gold_job(spark, source_dir, gold.HOURLY_REVENUE_BY_STATUS)
+
+
 def passenger_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overwrite the passenger statistics table and return it."""
     return _gold_job(spark, source_dir, gold.PASSENGER_STATS)

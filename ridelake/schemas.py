@@ -99,6 +99,16 @@ PASSENGER_STATS_SCHEMA = T.StructType(
     ]
 )
 
+HOURLY_REVENUE_BY_STATUS_SCHEMA = T.StructType(
+    [
+        _field("event_hour", T.TimestampType()),
+        _field("status", T.StringType()),
+        _field("total_rides", T.LongType()),
+        _field("total_revenue", T.DoubleType()),
+        _field("avg_price", T.DoubleType()),
+    ]
+)
+
 # Columns of a record read from the message topic (the Kafka source's shape).
 TOPIC_RECORD_SCHEMA = T.StructType(
     [

@@ -80,6 +80,7 @@ STATEMENTS = [
     ("driver_stats", jobs.driver_stats_job, gold.DRIVER_STATS_SQL),
     ("ride_status_daily", jobs.ride_status_daily_job, gold.RIDE_STATUS_DAILY_SQL),
     ("passenger_stats", jobs.passenger_stats_job, gold.PASSENGER_STATS_SQL),
+    ("hourly_revenue_by_status", jobs.hourly_revenue_by_status_job, gold.HOURLY_REVENUE_BY_STATUS_SQL),
     ("status_value_counts", jobs.status_value_counts_job, quality.STATUS_VALUE_COUNTS_SQL),
     ("duplicate_ride_ids", jobs.duplicate_ride_ids_job, quality.DUPLICATE_RIDE_IDS_SQL),
     ("null_counts", jobs.null_counts_job, quality.NULL_COUNTS_SQL),
@@ -157,3 +158,20 @@ def test_results_do_not_depend_on_the_session_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert elsewhere == in_utc
+
+
+def test_revenue_by_status_adds_up_to_hourly_revenue(spark, data_root):
+    from ridelake.operators.gold import hourly_revenue_by_status
+
+    silver = jobs._silver(spark, f"{data_root}/sf0.01")
+    finite = silver.where(F.col("price").isNull() | ~F.isnan("price"))
+    by_status = hourly_revenue_by_status(finite).groupBy("event_hour").agg(
+        F.sum("total_rides").alias("rides"), F.sum("total_revenue").alias("revenue")
+    )
+    hourly = {r.event_hour: (r.total_rides, r.total_revenue) for r in hourly_revenue(finite).collect()}
+    for row in by_status.collect():
+        rides, revenue = hourly[row.event_hour]
+        assert row.rides == rides
+        assert (revenue is None) == (row.revenue is None)
+        if revenue is not None:
+            assert abs(row.revenue - revenue) <= 1e-9 * max(1.0, abs(revenue))

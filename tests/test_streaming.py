@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators.cleaning import clean_rides
-from ridelake.operators.gold import GOLD_TABLES, PASSENGER_STATS, gold
+from ridelake.operators.gold import GOLD_TABLES, HOURLY_REVENUE_BY_STATUS, PASSENGER_STATS, gold
 from ridelake.operators.quality import quarantine_malformed
 from ridelake.plans.upsert import build_incremental, gold_path, merge_increment, read_gold
 from ridelake.sources.topic import read_messages
@@ -26,7 +26,7 @@ import edge_cases
 from compare import rows_of
 
 CAUGHT_UP = {"availableNow": True}
-INCREMENTAL = GOLD_TABLES + (PASSENGER_STATS,)
+INCREMENTAL = GOLD_TABLES + (PASSENGER_STATS, HOURLY_REVENUE_BY_STATUS)
 
 
 @pytest.fixture(scope="module")
