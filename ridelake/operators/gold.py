@@ -1,4 +1,4 @@
-"""The three gold summaries of silver: per hour, per driver, per day and status.
+"""Gold summaries of silver: per hour, per driver, per day and status, and more.
 
 Each table is declared once as a :class:`GoldTable`: how to compute its group
 keys from silver, the partial aggregates that describe a group, how partials
@@ -9,9 +9,11 @@ task rather than a skewed reducer.  The same partials back the incremental
 upsert and the streaming tables, and their sums are exact (see
 :mod:`ridelake.functions.measures`), so every route gives identical rows.
 
-Semantics: revenue sums every status, cancelled
-included; ``total_rides`` counts rows, repeats included; hours and days come
-from ``created_at_ts``; a NULL key is its own group; status matching is exact.
+Semantics: revenue sums every status, cancelled included; ``total_rides``
+counts rows, repeats included; hours and days come from ``created_at_ts`` in
+UTC; a NULL key is its own group; status matching is exact.  The refresh
+builds ``GOLD_TABLES``; the passenger and hour-by-status tables are extra
+views over the same silver.
 """
 
 from __future__ import annotations
@@ -217,6 +219,27 @@ PASSENGER_STATS = GoldTable(
 )
 
 
+# Hourly revenue split by exact status: revenue counts every status, so this
+# shows how much of an hour's revenue comes from cancelled or requested rides.
+HOURLY_REVENUE_BY_STATUS = GoldTable(
+    name="hourly_revenue_by_status",
+    keys=("event_hour", "status"),
+    key_columns=lambda: {"event_hour": event_hour("created_at_ts"), "status": F.col("status")},
+    partials=lambda: [_count(), *sum_parts("price", "price")],
+    merges=lambda: [*_merge_counts("rows"), *merge_sum_parts("price")],
+    finish=lambda: [
+        F.col("event_hour"),
+        F.col("status"),
+        F.col("rows").alias("total_rides"),
+        total_of("price").alias("total_revenue"),
+        mean_of("price").alias("avg_price"),
+    ],
+    shard=_day_shard("event_hour"),
+    order=("event_hour", "status"),
+    schema=HOURLY_REVENUE_BY_STATUS_SCHEMA,
+)
+
+
 def gold_partials(silver: DataFrame, table: GoldTable) -> DataFrame:
     """One row of partial aggregates per group of ``table`` over ``silver``."""
     keyed = silver.withColumns(table.key_columns())
@@ -262,27 +285,6 @@ def ride_status_daily(silver: DataFrame) -> DataFrame:
     return gold(silver, RIDE_STATUS_DAILY)
 
 
-# Hourly revenue split by exact status: revenue counts every status, so this
-# shows how much of an hour's revenue comes from cancelled or requested rides.
-HOURLY_REVENUE_BY_STATUS = GoldTable(
-    name="hourly_revenue_by_status",
-    keys=("event_hour", "status"),
-    key_columns=lambda: {"event_hour": event_hour("created_at_ts"), "status": F.col("status")},
-    partials=lambda: [_count(), *sum_parts("price", "price")],
-    merges=lambda: [*_merge_counts("rows"), *merge_sum_parts("price")],
-    finish=lambda: [
-        F.col("event_hour"),
-        F.col("status"),
-        F.col("rows").alias("total_rides"),
-        total_of("price").alias("total_revenue"),
-        mean_of("price").alias("avg_price"),
-    ],
-    shard=_day_shard("event_hour"),
-    order=("event_hour", "status"),
-    schema=HOURLY_REVENUE_BY_STATUS_SCHEMA,
-)
-
-
 def hourly_revenue_by_status(silver: DataFrame) -> DataFrame:
     """Per hour of creation and status: rides, revenue and average price."""
     return gold(silver, HOURLY_REVENUE_BY_STATUS)
