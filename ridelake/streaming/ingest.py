@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.messages import decode_payload, flatten_event, parse_event
 from ridelake.functions.times import parse_times
+from ridelake.operators.cleaning import clean_rides
 from ridelake.operators.quality import quarantine_malformed
-from ridelake.schemas import EVENT_FIELDS
+from ridelake.schemas import BRONZE_SCHEMA, EVENT_FIELDS
 from ridelake.sources.tables import path_exists
 from ridelake.sources.topic import read_landing_lines
 
@@ -124,6 +125,26 @@ def ingest_bronze_files(
     )
 
 
+def clean_rides_stream(
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    checkpoint: str,
+    format: str = "parquet",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep silver current by streaming the bronze table's new files through the cleaning step.
+
+    Silver is a row-wise filter of bronze, so appending the cleaned rows of
+    each new bronze file gives the same table as a full rebuild, at a cost
+    that grows with the new rows rather than with all history.  Reading a
+    Parquet sink folder as a stream follows the sink's commit log, so only
+    committed bronze files are taken.
+    """
+    bronze = spark.readStream.format(format).schema(BRONZE_SCHEMA).load(bronze_path)
+    return append_stream(clean_rides(bronze), silver_path, checkpoint, format, trigger)
+
+
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with an ``availableNow`` trigger; re-raise its failure."""
     query.awaitTermination()

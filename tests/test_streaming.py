@@ -16,6 +16,7 @@ from ridelake.streaming.gold_stream import stream_gold
 from ridelake.streaming.ingest import (
     append_stream,
     bronze_from_records,
+    clean_rides_stream,
     ingest_bronze,
     ingest_bronze_files,
     quarantine_stream,
@@ -185,3 +186,17 @@ def test_quarantine_stream_keeps_every_record_without_an_object(spark, scratch,
     expected = quarantine_malformed(odd_records).collect()
     assert len(expected) > 0
     assert rows_of(spark.read.parquet(path).collect()) == rows_of(expected)
+
+
+def test_silver_kept_current_from_the_bronze_stream(spark, scratch, odd_records):
+    landing = os.path.join(scratch, "landing")
+    bronze, silver = os.path.join(scratch, "bronze"), os.path.join(scratch, "silver")
+    for part in _halves(odd_records):
+        _land(part, landing)
+        messages = read_messages(spark, format="parquet", path=landing)
+        run_until_caught_up(ingest_bronze(messages, bronze, os.path.join(scratch, "ck-b"), trigger=CAUGHT_UP))
+        run_until_caught_up(
+            clean_rides_stream(spark, bronze, silver, os.path.join(scratch, "ck-s"), trigger=CAUGHT_UP)
+        )
+    expected = clean_rides(bronze_from_records(odd_records))
+    assert rows_of(spark.read.parquet(silver).collect()) == rows_of(expected.collect())
