@@ -33,8 +33,26 @@ def stream_gold(
     format: str = "parquet",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep ``table`` at ``path`` equal to its batch definition over all streamed records."""
+    """Keep ``table`` at ``path`` equal to its batch definition over all streamed topic records."""
     silver = clean_rides(bronze_from_records(records))
+    return keep_gold_current(silver, table, path, checkpoint, shards, format, trigger)
+
+
+def keep_gold_current(
+    silver: DataFrame,
+    table: GoldTable,
+    path: str,
+    checkpoint: str,
+    shards: int = DEFAULT_SHARDS,
+    format: str = "parquet",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep ``table`` current from any streaming silver frame.
+
+    With ``spark.readStream.schema(SILVER_SCHEMA).parquet(silver_path)`` the
+    stored silver table feeds the gold table, so the topic is read and parsed
+    only once, by the bronze ingest.
+    """
     partials = gold_partials(silver, table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

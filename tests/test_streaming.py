@@ -200,3 +200,16 @@ def test_silver_kept_current_from_the_bronze_stream(spark, scratch, odd_records)
         )
     expected = clean_rides(bronze_from_records(odd_records))
     assert rows_of(spark.read.parquet(silver).collect()) == rows_of(expected.collect())
+
+    from ridelake.operators.gold import DRIVER_STATS
+    from ridelake.schemas import SILVER_SCHEMA
+    from ridelake.streaming.gold_stream import keep_gold_current
+
+    gold_path_ = os.path.join(scratch, "gold")
+    silver_stream = spark.readStream.schema(SILVER_SCHEMA).parquet(silver)
+    run_until_caught_up(
+        keep_gold_current(silver_stream, DRIVER_STATS, gold_path_, os.path.join(scratch, "ck-g"), trigger=CAUGHT_UP)
+    )
+    assert rows_of(read_gold(spark, gold_path_, DRIVER_STATS).collect()) == rows_of(
+        gold(expected, DRIVER_STATS).collect()
+    )
