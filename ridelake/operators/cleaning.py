@@ -89,8 +89,8 @@ def _duckdb_time(column: str) -> str:
     s = f"trim({column})"
     return (
         f"CASE WHEN regexp_full_match({column}, '{_DUCKDB_ISO}') THEN timezone('UTC', try_cast("
-        f"CASE WHEN regexp_matches({s}, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN {s} "
-        f"WHEN length({s}) = 10 THEN {s} || 'T00:00:00+00:00' "
+        f"CASE WHEN length({s}) = 10 THEN {s} || 'T00:00:00+00:00' "
+        f"WHEN regexp_matches({s}, '(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN {s} "
         f"ELSE {s} || '+00:00' END AS TIMESTAMPTZ)) END"
     )
 

@@ -26,10 +26,10 @@ def rows_of(rows) -> list[tuple]:
     return sorted(tuple(normalise(v) for v in row) for row in rows)
 
 
-def duckdb_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` in DuckDB over the raw ride tables of ``sf_dir``."""
+def duckdb_rows(sf_dir: str, sql: str, zone: str = "UTC") -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` in DuckDB, with session zone ``zone``, over the raw ride tables of ``sf_dir``."""
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute(f"SET TimeZone='{zone}'")
     for name in ("ride_events", "ride_messages", "ride_lines"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sf_dir}/{name}.parquet'")
     result = con.execute(sql)

@@ -100,6 +100,13 @@ def test_query_matches_its_duckdb_statement(spark, data_root, folder, name, job,
     assert rows_of(result.collect()) == rows_of(expected)
 
 
+@pytest.mark.parametrize("name,job,sql", STATEMENTS, ids=[s[0] for s in STATEMENTS])
+def test_statements_do_not_depend_on_the_duckdb_zone(spark, small_dir, name, job, sql):
+    _, in_utc = duckdb_rows(small_dir, sql)
+    _, elsewhere = duckdb_rows(small_dir, sql, zone="America/New_York")
+    assert rows_of(elsewhere) == rows_of(in_utc)
+
+
 def test_preview_is_the_first_forty_hours_in_order(spark, data_root):
     sf_dir = f"{data_root}/sf0.01"
     got = [tuple(r) for r in jobs.preview_hourly_revenue_job(spark, sf_dir).collect()]
