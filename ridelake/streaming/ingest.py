@@ -30,11 +30,17 @@ def bronze_from_text(df: DataFrame, column: str = "value", strict: bool = False)
     return parse_times(flatten_event(parsed, _EVENT), strict=strict)
 
 
-def bronze_from_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Topic records to bronze rows; ``keep`` carries record columns along (e.g. the broker time)."""
+def bronze_from_records(
+    records: DataFrame, keep: tuple[str, ...] = (), strict: bool = False
+) -> DataFrame:
+    """Topic records to bronze rows; ``keep`` carries record columns along (e.g. the broker time).
+
+    With ``strict`` a present but unreadable time string fails the query
+    instead of becoming NULL.
+    """
     parsed = records.select(parse_event(decode_payload("value")).alias(_EVENT), *keep)
     flat = parsed.select(*[F.col(f"{_EVENT}.{n}").alias(n) for n in EVENT_FIELDS], *keep)
-    return parse_times(flat)
+    return parse_times(flat, strict=strict)
 
 
 def append_stream(
@@ -80,10 +86,21 @@ def ingest_bronze(
     format: str = "parquet",
     trigger: dict | None = None,
     output_files: int | None = None,
+    strict: bool = False,
 ) -> StreamingQuery:
-    """Stream topic records into the bronze table; one row per record."""
+    """Stream topic records into the bronze table; one row per record.
+
+    ``strict`` stops the stream at the first unreadable time string; a
+    restart replays the failed micro-batch, so the record must be fixed or
+    the query run without ``strict``.
+    """
     return append_stream(
-        bronze_from_records(messages), path, checkpoint, format, trigger, output_files=output_files
+        bronze_from_records(messages, strict=strict),
+        path,
+        checkpoint,
+        format,
+        trigger,
+        output_files=output_files,
     )
 
 

@@ -213,3 +213,18 @@ def test_silver_kept_current_from_the_bronze_stream(spark, scratch, odd_records)
     assert rows_of(read_gold(spark, gold_path_, DRIVER_STATS).collect()) == rows_of(
         gold(expected, DRIVER_STATS).collect()
     )
+
+
+def test_a_strict_ingest_stops_at_an_unreadable_time(spark, scratch):
+    from pyspark.errors import PySparkException
+
+    # Made up for the test: one record with an unreadable creation time.
+    bad = edge_cases.MESSAGES[0].replace('"created_at":"2025-01-01T10:30:00"', '"created_at":"n/a"')
+    records = edge_cases.message_records(spark, [edge_cases.MESSAGES[2], bad])
+    landing, bronze = os.path.join(scratch, "landing"), os.path.join(scratch, "bronze")
+    _land(records, landing, files=1)
+    messages = read_messages(spark, format="parquet", path=landing)
+    with pytest.raises(PySparkException):
+        run_until_caught_up(
+            ingest_bronze(messages, bronze, os.path.join(scratch, "ckpt"), trigger=CAUGHT_UP, strict=True)
+        )
