@@ -51,13 +51,16 @@ def append_stream(
     trigger: dict | None = None,
     query_name: str | None = None,
     output_files: int | None = None,
+    partition_by: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Append each micro-batch of ``df`` to the table at ``path``, resuming from ``checkpoint``.
 
     A file sink and its checkpoint belong together: a fresh checkpoint over a
     sink that already holds data would silently skip rows, so it is refused.
     ``output_files`` caps the files one micro-batch writes (a coalesce, no
-    shuffle), against many small files from small batches.
+    shuffle), against many small files from small batches.  ``partition_by``
+    lays the table out in folders by those columns (a day column, say), so
+    later reads prune by them.
     """
     spark = df.sparkSession
     if not path_exists(spark, f"{checkpoint.rstrip('/')}/offsets") and path_exists(
@@ -72,6 +75,8 @@ def append_stream(
         .option("checkpointLocation", checkpoint)
         .option("path", path)
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     if trigger:
@@ -149,6 +154,7 @@ def clean_rides_stream(
     checkpoint: str,
     format: str = "parquet",
     trigger: dict | None = None,
+    partition_by: tuple[str, ...] = (),
 ) -> StreamingQuery:
     """Keep silver current by streaming the bronze table's new files through the cleaning step.
 
@@ -159,7 +165,9 @@ def clean_rides_stream(
     committed bronze files are taken.
     """
     bronze = spark.readStream.format(format).schema(BRONZE_SCHEMA).load(bronze_path)
-    return append_stream(clean_rides(bronze), silver_path, checkpoint, format, trigger)
+    return append_stream(
+        clean_rides(bronze), silver_path, checkpoint, format, trigger, partition_by=partition_by
+    )
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:

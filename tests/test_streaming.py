@@ -25,6 +25,7 @@ from ridelake.streaming.ingest import (
 
 import edge_cases
 from compare import rows_of
+from ridelake.schemas import BRONZE_SCHEMA
 
 CAUGHT_UP = {"availableNow": True}
 INCREMENTAL = GOLD_TABLES + (PASSENGER_STATS, HOURLY_REVENUE_BY_STATUS)
@@ -228,3 +229,26 @@ def test_a_strict_ingest_stops_at_an_unreadable_time(spark, scratch):
         run_until_caught_up(
             ingest_bronze(messages, bronze, os.path.join(scratch, "ckpt"), trigger=CAUGHT_UP, strict=True)
         )
+
+
+def test_a_partitioned_silver_stream_prunes_by_day(spark, scratch, odd_records):
+    from ridelake.functions.times import ride_date
+
+    landing = os.path.join(scratch, "landing")
+    bronze, silver = os.path.join(scratch, "bronze"), os.path.join(scratch, "silver")
+    _land(odd_records, landing)
+    messages = read_messages(spark, format="parquet", path=landing)
+    run_until_caught_up(ingest_bronze(messages, bronze, os.path.join(scratch, "ck-b"), trigger=CAUGHT_UP))
+    bronze_stream = spark.readStream.schema(BRONZE_SCHEMA).parquet(bronze).withColumn(
+        "day", ride_date("created_at_ts")
+    )
+    run_until_caught_up(
+        append_stream(clean_rides(bronze_stream), silver, os.path.join(scratch, "ck-s"),
+                      trigger=CAUGHT_UP, partition_by=("day",))
+    )
+    stored = spark.read.parquet(silver)
+    one_day = stored.where(F.col("day") == F.lit("2025-03-10").cast("date"))
+    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()
+    expected = clean_rides(bronze_from_records(odd_records)).withColumn("day", ride_date("created_at_ts"))
+    assert stored.count() == expected.count()
+    assert one_day.count() == expected.where(F.col("day") == F.lit("2025-03-10").cast("date")).count()
