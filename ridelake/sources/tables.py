@@ -82,9 +82,9 @@ def overwrite_table(
     With ``staged`` (the default for non-transactional formats) the new rows
     are first written beside the target; any failure up to that point leaves
     the previous table untouched.  The target is then emptied by an overwrite
-    with no rows and the staged data files are moved in, which costs one
-    rename per file rather than a second copy of the data.  A partitioned
-    table is copied over instead.  The staging folder is removed afterwards.
+    with no rows and the staged data files (or partition folders) are moved
+    in, which costs one rename each rather than a second copy of the data.
+    The staging folder is removed afterwards.
     """
     if staged is None:
         staged = format not in TRANSACTIONAL_FORMATS
@@ -94,23 +94,21 @@ def overwrite_table(
     spark = df.sparkSession
     stage = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     _write(df, stage, format, partition_by)
-    if partition_by:
-        copy = spark.read.format(format).load(stage).select(*df.columns)
-        _write(copy, path, format, partition_by)
-    else:
-        _write(spark.createDataFrame([], df.schema), path, format, ())
-        _move_data_files(spark, stage, path)
+    _write(spark.createDataFrame([], df.schema), path, format, partition_by)
+    _move_data_files(spark, stage, path)
     _remove_own(spark, stage)
 
 
 def _move_data_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files this library just wrote under ``source`` into ``target``."""
+    """Move the data files and partition folders just written under ``source`` into ``target``."""
     fs, src = _hadoop_path(spark, source)
     _, dst = _hadoop_path(spark, target)
     jvm = spark.sparkContext._jvm
     for status in fs.listStatus(src):
         name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
+        data_file = status.isFile() and not name.startswith(("_", "."))
+        partition = status.isDirectory() and "=" in name
+        if data_file or partition:
             if not fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(dst, name)):
                 raise RuntimeError(f"could not move {name} into {target}")
 

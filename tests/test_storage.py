@@ -80,3 +80,17 @@ def test_a_late_event_changes_its_old_hour_after_the_next_refresh(spark, events,
     after = {r.event_hour: r.total_rides for r in refresh_tables(spark, scratch)["hourly_revenue"].collect()}
     assert after[old_hour] == before[old_hour] + 1
     assert {h: n for h, n in after.items() if h != old_hour} == {h: n for h, n in before.items() if h != old_hour}
+
+
+def test_a_partitioned_overwrite_leaves_no_stale_partitions(spark, events, scratch):
+    from ridelake.functions.times import ride_date
+
+    path = f"{scratch}/by_day"
+    bronze = bronze_from_events(events).withColumn("day", ride_date("created_at_ts"))
+    overwrite_table(bronze, path, partition_by=("day",))
+    assert spark.read.parquet(path).count() == bronze.count()
+    one_day = bronze.where(F.col("day") == F.lit("2025-03-10").cast("date"))
+    overwrite_table(one_day, path, partition_by=("day",))
+    stored = spark.read.parquet(path)
+    assert stored.count() == one_day.count()
+    assert [r.day.isoformat() for r in stored.select("day").distinct().collect()] == ["2025-03-10"]
