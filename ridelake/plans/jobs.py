@@ -91,7 +91,8 @@ def price_bucket_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _gold_job(spark: SparkSession, source_dir: str, table: gold.GoldTable) -> DataFrame:
     root = work_root(spark, table.name)
-    stored = _write_and_read(gold.gold(_silver(spark, source_dir), table), table_path(root, table.name))
+    rows = gold.gold(_silver(spark, source_dir), table)
+    stored = _write_and_read(rows, table_path(root, table.name))
     return gold.sort_rows(stored, table)
 
 
@@ -177,7 +178,8 @@ def parse_event_job(spark: SparkSession, source_dir: str) -> DataFrame:
     parsed = _records(spark, source_dir).select(
         "partition", "offset", parse_event(decode_payload("value")).alias("event")
     )
-    return parsed.select("partition", "offset", *[F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS])
+    fields = [F.col(f"event.{n}").alias(n) for n in EVENT_FIELDS]
+    return parsed.select("partition", "offset", *fields)
 
 
 def publish_events_job(spark: SparkSession, source_dir: str) -> DataFrame:

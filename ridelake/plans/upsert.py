@@ -51,11 +51,19 @@ def upsert_groups(
     spark = rows.sparkSession
     sharded = rows.withColumn(SHARD, table.shard(shards)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        writer_options = {"partitionOverwriteMode": "dynamic"}
+        def write(frame: DataFrame) -> None:
+            # One writer per shard, and only the shards present are replaced.
+            (
+                frame.repartition(SHARD)
+                .write.format(format)
+                .mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(SHARD)
+                .save(path)
+            )
+
         if not path_exists(spark, path):
-            sharded.repartition(SHARD).write.format(format).mode("overwrite").options(**writer_options).partitionBy(
-                SHARD
-            ).save(path)
+            write(sharded)
             return
         # The touched shard ids are bounded by the shard layout (buckets or days).
         touched = [r[SHARD] for r in sharded.select(SHARD).distinct().collect()]
@@ -64,11 +72,7 @@ def upsert_groups(
         current = spark.read.format(format).load(path).where(F.col(SHARD).isin(touched))
         keys = sharded.select(*table.keys)
         kept = current.join(keys, _null_safe_keys(current, keys, table.keys), "left_anti")
-        # One writer per shard: each rewritten shard is a single file.
-        merged = kept.unionByName(sharded.select(*kept.columns)).repartition(SHARD)
-        merged.write.format(format).mode("overwrite").options(**writer_options).partitionBy(
-            SHARD
-        ).save(path)
+        write(kept.unionByName(sharded.select(*kept.columns)))
     finally:
         sharded.unpersist()
 
@@ -81,7 +85,9 @@ def gold_path(root: str, table: GoldTable) -> str:
     return f"{root.rstrip('/')}/gold/{table.name}"
 
 
-def read_gold(spark: SparkSession, path: str, table: GoldTable, format: str = "parquet") -> DataFrame:
+def read_gold(
+    spark: SparkSession, path: str, table: GoldTable, format: str = "parquet"
+) -> DataFrame:
     """The published columns of a sharded gold table, in table order."""
     return spark.read.format(format).load(path).select(*table.schema.fieldNames())
 

@@ -108,6 +108,7 @@ def publish_events(
             .save()
         )
     elif format == "text":
-        messages.select(F.col("value").cast("string").alias("value")).write.mode("append").text(path)
+        lines = messages.select(F.col("value").cast("string").alias("value"))
+        lines.write.mode("append").text(path)
     else:
         messages.write.format(format).mode("append").save(path)
