@@ -252,3 +252,19 @@ def test_a_partitioned_silver_stream_prunes_by_day(spark, scratch, odd_records):
     expected = clean_rides(bronze_from_records(odd_records)).withColumn("day", ride_date("created_at_ts"))
     assert stored.count() == expected.count()
     assert one_day.count() == expected.where(F.col("day") == F.lit("2025-03-10").cast("date")).count()
+
+
+def test_restarts_count_six_six_then_thirteen(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    bronze, checkpoint = os.path.join(scratch, "bronze"), os.path.join(scratch, "ckpt")
+    counts = []
+    for name, lines in (("a.jsonl", edge_cases.MESSAGES[:6]), (None, None), ("b.jsonl", edge_cases.MESSAGES[6:])):
+        if name:
+            with open(os.path.join(landing, name), "w", encoding="utf-8") as f:
+                f.write("".join(line + "\n" for line in lines))
+        run_until_caught_up(ingest_bronze_files(spark, landing, bronze, checkpoint, trigger=CAUGHT_UP))
+        counts.append(spark.read.parquet(bronze).count())
+    assert counts == [6, 6, 13]
+    batch = bronze_from_records(edge_cases.message_records(spark))
+    assert rows_of(spark.read.parquet(bronze).collect()) == rows_of(batch.collect())
