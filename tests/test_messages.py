@@ -113,3 +113,15 @@ def test_messages_keep_all_unicode_and_nulls(spark):
     text = bytes(encode_event(df).first().value).decode("utf-8")
     assert "é" in text and "ｃ" in text and '"passenger_id":null' in text
     assert '"price":NaN' in text
+
+
+def test_published_parquet_messages_ingest_back_to_the_input(spark, small_dir, scratch):
+    from ridelake.sources.topic import publish_events
+
+    events = spark.read.parquet(f"{small_dir}/ride_events.parquet").select(*EVENT_FIELDS)
+    folder = f"{scratch}/topic"
+    publish_events(events, format="parquet", path=folder)
+    messages = spark.read.parquet(folder)
+    assert messages.schema.simpleString() == "struct<key:binary,value:binary>"
+    back = bronze_from_records(messages).select(*EVENT_FIELDS)
+    assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
