@@ -15,6 +15,7 @@ from ridelake.functions.messages import (
     payload_problem,
 )
 from ridelake.functions.times import (
+    delay_seconds,
     duration_minutes,
     duration_seconds,
     event_hour,
@@ -26,6 +27,7 @@ from ridelake.functions.times import (
 __all__ = [
     "completion_rate",
     "decode_payload",
+    "delay_seconds",
     "duration_minutes",
     "duration_seconds",
     "encode_event",

@@ -5,6 +5,7 @@ from ridelake.sources.tables import (
     overwrite_table,
     path_exists,
     read_table,
+    snapshot,
     work_root,
 )
 from ridelake.sources.topic import publish_events, read_landing_lines, read_messages
@@ -17,5 +18,6 @@ __all__ = [
     "read_landing_lines",
     "read_messages",
     "read_table",
+    "snapshot",
     "work_root",
 ]
