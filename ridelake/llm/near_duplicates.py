@@ -14,15 +14,20 @@ that very many documents hold are left out of the parts at first, as they would
 put unrelated documents together; sets that then fill too few parts get more
 signatures, from all their shingles, and if need be from each single one.
 
-Sets that share a signature are compared exactly.  To begin with, each is
-compared only with the smallest member of its bucket.  Links found so far join
-most buckets into one component; in the others, members of different
-components are compared as well, so that no link is lost.
+Sets that share a signature form a bucket.  A sketch of each set, in which every
+shingle flips one bit, rules out most chance meetings: two sketches differ in no
+more bits than the sets in shingles.  What is left is compared exactly, at first
+only with the smallest member of the bucket.  Links found so far join most
+buckets into one component; in the others, members are compared with the most
+promising ones of other components, until no possible link is left untested.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +70,29 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A bit array of about two to four bits per shingle; each shingle flips one bit."""
+    bits = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _may_link(one: tuple, two: tuple) -> int | None:
+    """Differing bits of two (size, bits, sketch) if the sets can be similar enough, else None."""
+    (size, bits, x), (other, other_bits, y) = one, two
+    similar, whole = SIMILAR
+    if min(size, other) * whole < similar * max(size, other):
+        return None
+    while bits > other_bits:
+        bits //= 2
+        x = (x >> bits) ^ (x & ((1 << bits) - 1))
+    while other_bits > bits:
+        other_bits //= 2
+        y = (y >> other_bits) ^ (y & ((1 << other_bits) - 1))
+    differ = (x ^ y).bit_count()
+    return differ if differ * (whole + similar) <= (whole - similar) * (size + other) else None
+
+
 class _Frequent:
     """Shingles held by at least a share of the documents seen, with counts.
 
@@ -97,22 +125,38 @@ class _Frequent:
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its set's size and id; at the end the task's frequent shingles."""
     frequent = _Frequent(COMMON_SHARE / 2)
-    names = ["doc_id", "n_shingles", "set_id", "shingle", "documents"]
+    names = ["doc_id", "n_shingles", "set_id", "sketch", "shingle", "documents"]
     for batch in batches:
-        sizes, ids = [], []
+        sizes, ids, sketches = [], [], []
         for _, shingles in _document_sets(batch.column("text")):
             sizes.append(len(shingles))
             ids.append(_set_id(shingles) if len(shingles) else None)
+            sketches.append(_sketch(shingles) if len(shingles) else None)
             frequent.add(shingles)
         none = pa.nulls(len(batch), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), none, none],
+            [
+                batch.column("doc_id"),
+                pa.array(sizes, pa.int64()),
+                pa.array(ids, pa.int64()),
+                pa.array(sketches, pa.binary()),
+                none,
+                none,
+            ],
             names,
         )
     frequent.merge()
     none = pa.nulls(len(frequent.keys), pa.int64())
     yield pa.RecordBatch.from_arrays(
-        [none, none, none, pa.array(frequent.keys.view(np.int64)), pa.array(frequent.counts)], names
+        [
+            none,
+            none,
+            none,
+            none.cast(pa.string()).cast(pa.binary()),
+            pa.array(frequent.keys.view(np.int64)),
+            pa.array(frequent.counts),
+        ],
+        names,
     )
 
 
@@ -216,7 +260,7 @@ def _signature_blobs(
 
 
 def _shared_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets that share a signature: (bucket, smallest member, member), equal buckets once."""
+    """Sets that share a signature: (bucket, member), equal buckets once."""
     keys, sets = [], []
     shards: dict[int, int] = {}
     for batch in batches:
@@ -252,11 +296,75 @@ def _shared_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return
     many = length[first]
     at = np.repeat(heads[first] - (np.cumsum(many) - many), many) + np.arange(many.sum())
-    columns = [np.repeat(bucket[first].view(np.int64), many), np.repeat(member[heads[first]], many), member[at]]
+    named = np.repeat(bucket[first].view(np.int64), many)
     for row in range(0, len(at), 100_000):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c[row : row + 100_000]) for c in columns], ["bucket", "pivot", "member"]
-        )
+        part = slice(row, row + 100_000)
+        yield pa.RecordBatch.from_arrays([pa.array(named[part]), pa.array(member[at[part]])], ["bucket", "member"])
+
+
+def _buckets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
+    """(bucket, rows) of rows sorted by bucket, with each sketch as a whole number."""
+    bucket, rows = None, []
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["bucket"] != bucket:
+                if rows:
+                    yield bucket, rows
+                bucket, rows = row["bucket"], []
+            sketch = row["sketch"]
+            row["set"] = row["n_shingles"], 8 * len(sketch), int.from_bytes(sketch, "little")
+            rows.append(row)
+    if rows:
+        yield bucket, rows
+
+
+def _table(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[] for _ in names]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
+
+
+def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members that may link with another one of their bucket, with the smallest of these."""
+    out: list[tuple] = []
+    for bucket, rows in _buckets_of(batches):
+        found: dict[int, None] = {}
+        for k, row in enumerate(rows):
+            # Those found already come first: in a group of copies one of them will do.
+            others = chain(found, range(k + 1, len(rows)), range(k))
+            if any(_may_link(row["set"], rows[j]["set"]) is not None for j in others):
+                found[k] = None
+        members = [rows[k]["member"] for k in found]
+        out += [(bucket, members[0], member) for member in members]
+        if len(out) > 50_000:
+            yield _table(out, ["bucket", "pivot", "member"])
+            out = []
+    yield _table(out, ["bucket", "pivot", "member"])
+
+
+def _untested(batches: Iterator[pa.RecordBatch], tries: int | None) -> Iterator[pa.RecordBatch]:
+    """Pairs across the components of a bucket that may link and haven't been compared.
+
+    Each member outside the largest component gives its ``tries`` closest ones, or all.
+    """
+    pairs: set[tuple[int, int]] = set()
+    for _, rows in _buckets_of(batches):
+        sizes = Counter(row["component"] for row in rows)
+        if len(sizes) == 1:
+            continue
+        largest = max(sizes, key=lambda c: (sizes[c], -c))
+        for row in rows:
+            if row["component"] == largest:
+                continue
+            failed = set(row["failed"] or ())
+            near = (
+                (differ, other["member"])
+                for other in rows
+                if other["component"] != row["component"]
+                and other["member"] not in failed
+                and (differ := _may_link(row["set"], other["set"])) is not None
+            )
+            pairs.update(tuple(sorted((row["member"], x))) for _, x in (heapq.nsmallest(tries, near) if tries else near))
+    yield _table(list(pairs), ["a", "b"])
 
 
 def _shingle_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,15 +387,19 @@ def _shingle_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough, compared exactly."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) and whether their sets are similar enough, compared exactly."""
     similar, whole = SIMILAR
     left = sets.select(F.col("member").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("member").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     either = F.size("of_a") + F.size("of_b") - both
     joined = pairs.join(left, "a").join(right, "b")
-    return joined.where(whole * both >= similar * either).select("a", "b")
+    return joined.select("a", "b", (whole * both >= similar * either).alias("linked"))
+
+
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    return rows.repartition("bucket").sortWithinPartitions("bucket", "member")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -302,7 +414,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
     profiled = rows.mapInArrow(
-        _profile, "doc_id long, n_shingles long, set_id long, shingle long, documents long"
+        _profile, "doc_id long, n_shingles long, set_id long, sketch binary, shingle long, documents long"
     ).checkpoint()
     profiles = profiled.where("n_shingles IS NOT NULL").select("doc_id", "n_shingles", "set_id")
     total, shingles = profiles.agg(F.count(F.lit(1)), F.sum("n_shingles")).first()
@@ -328,11 +440,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
             "shard long, signatures binary, sets binary",
         )
         .repartition(tasks, "shard")
-        .mapInArrow(_shared_buckets, "bucket long, pivot long, member long")
-        .checkpoint()
+        .mapInArrow(_shared_buckets, "bucket long, member long")
+        .distinct()
     )
-
     groups = profiles.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    sketches = profiled.where("set_id IS NOT NULL").select(
+        F.col("set_id").alias("member"), "n_shingles", "sketch"
+    )
+    sketches = buckets.select("member").distinct().join(sketches, "member").dropDuplicates(["member"])
+    buckets = (
+        _by_bucket(buckets.join(sketches, "member"))
+        .mapInArrow(_plausible, "bucket long, pivot long, member long")
+        .checkpoint()
+    )
     members = buckets.select("member").distinct()
     readers = groups.join(members, groups["set_id"] == members["member"]).select("member", "first_id")
     sets = (
@@ -343,29 +463,34 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
         .checkpoint()
     )
     stars = buckets.where("pivot != member").select(F.col("pivot").alias("a"), F.col("member").alias("b"))
-    links = _similar(stars.distinct(), sets).checkpoint()
-    labels = connected_components(links, "a", "b")
-
-    # Buckets that still hold several components: compare across these.
-    sides = buckets.join(labels, buckets["member"] == labels["node"], "left").select(
-        "bucket", "pivot", "member", F.coalesce("component", "member").alias("component")
-    )
-    mixed = sides.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low != high").select("bucket")
-    rest = sides.join(mixed, "bucket")
-    left = rest.select("bucket", F.col("member").alias("a"), F.col("component").alias("of"))
-    right = rest.where("member != pivot").select("bucket", F.col("member").alias("b"), "component")
-    across = (
-        left.join(right, "bucket")
-        .where((F.col("a") < F.col("b")) & (F.col("of") != F.col("component")))
-        .select("a", "b")
-        .distinct()
-        .join(stars, ["a", "b"], "left_anti")
-    )
-    more = _similar(across, sets).checkpoint()
-    if not more.isEmpty():
-        labels = connected_components(links.union(more), "a", "b")
+    compared = _compared(stars.distinct(), sets).checkpoint()
+    tries: int | None = 4
+    labels = connected_components(compared.where("linked"), "a", "b")
+    while True:
+        failed = compared.where("NOT linked").select("a", "b")
+        failed = failed.union(failed.select("b", "a")).groupBy("a").agg(F.collect_set("b").alias("failed"))
+        sides = buckets.join(labels, buckets["member"] == labels["node"], "left").select(
+            "bucket", "member", F.coalesce("component", "member").alias("component")
+        )
+        mixed = sides.groupBy("bucket").agg(
+            F.min("component").alias("low"), F.max("component").alias("high")
+        )
+        rest = (
+            sides.join(mixed.where("low != high").select("bucket"), "bucket")
+            .join(sketches, "member")
+            .join(failed, F.col("member") == F.col("a"), "left")
+            .drop("a")
+        )
+        untested = _by_bucket(rest).mapInArrow(lambda rows, n=tries: _untested(rows, n), "a long, b long")
+        more = _compared(untested.distinct(), sets).checkpoint()
+        linked, pairs = more.agg(F.count_if("linked"), F.count("linked")).first()
+        compared = compared.union(more)
+        if linked:
+            labels = connected_components(compared.where("linked"), "a", "b")
+        elif pairs and tries:
+            tries = None  # what is left is compared in full
+        else:
+            break
 
     named = groups.join(labels, groups["set_id"] == labels["node"], "left").select(
         "set_id", "first_id", F.coalesce("component", "set_id").alias("component")
