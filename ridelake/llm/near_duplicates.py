@@ -447,7 +447,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     sketches = profiled.where("set_id IS NOT NULL").select(
         F.col("set_id").alias("member"), "n_shingles", "sketch"
     )
-    sketches = buckets.select("member").distinct().join(sketches, "member").dropDuplicates(["member"])
+    buckets = buckets.checkpoint()
+    sketches = (
+        buckets.select("member").distinct().join(sketches, "member").dropDuplicates(["member"]).checkpoint()
+    )
     buckets = (
         _by_bucket(buckets.join(sketches, "member"))
         .mapInArrow(_plausible, "bucket long, pivot long, member long")
