@@ -29,7 +29,7 @@ from ridelake.llm.words import text_slices
 #: How byte-level vocabularies cut a text into words (the published pattern).
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct words whose ids one task keeps.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
