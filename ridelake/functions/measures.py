@@ -1,17 +1,7 @@
 """Scalar rules and mergeable aggregate parts for the ride measures.
 
-Sums of doubles are kept exact and order-independent.  Each finite value
-below ``EXACT_LIMIT`` in magnitude becomes a whole number of ``1e-9`` units,
-``q = floor(x * 1e9 + 0.5)``, split into a high part ``q >> 20`` and a low part
-``q & (2**20 - 1)``; both are summed as longs, which cannot overflow for any
-realistic group (the low part only past 8e12 rows).  Only NaN, infinities and
-absurdly large values are added as doubles, where the result (NaN or an
-infinity) does not depend on order.  A total is rebuilt once per group from
-the integer sums, so it does not depend on partitioning, on micro-batch
-boundaries or on the order partial results are merged in: an incrementally
-maintained table equals the one computed in a single batch.  Values with up to
-nine decimals, such as prices in cents, are represented exactly.  Everything
-is primitive long arithmetic inside whole-stage codegen.
+An average cannot be merged, so a measure is kept as its count and sum.  Sums
+are plain doubles: merging parts in another order can change the last digits.
 """
 
 from __future__ import annotations
@@ -21,10 +11,6 @@ from pyspark.sql import functions as F
 
 from ridelake.schemas import PRICE_THRESHOLD
 
-EXACT_LIMIT = 1e6
-UNITS_PER_ONE = 1e9
-LOW_BITS = 20
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -50,42 +36,21 @@ def completion_rate(completed: Column | str, total: Column | str) -> Column:
     return _col(completed) / _col(total)
 
 
-def _exact(x: Column) -> Column:
-    return ~F.isnan(x) & (F.abs(x) < F.lit(EXACT_LIMIT))
-
-
-def _units(x: Column) -> Column:
-    return F.floor(x * F.lit(UNITS_PER_ONE) + F.lit(0.5))
-
-
 def sum_parts(x: Column | str, name: str) -> list[Column]:
-    """Partial aggregates of a double column: count, the two integer parts, the rest."""
-    x = _col(x)
-    exact = _exact(x)
-    units = _units(x)
-    return [
-        F.count(x).alias(f"{name}_n"),
-        F.sum(F.when(exact, F.shiftright(units, LOW_BITS))).alias(f"{name}_hi"),
-        F.sum(F.when(exact, units.bitwiseAND(F.lit((1 << LOW_BITS) - 1)))).alias(f"{name}_lo"),
-        F.sum(F.when(~exact, x)).alias(f"{name}_rest"),
-    ]
+    """Partial aggregates of a double column: how many values it has, and their sum."""
+    return [F.count(_col(x)).alias(f"{name}_n"), F.sum(_col(x)).alias(f"{name}_sum")]
 
 
 def merge_sum_parts(name: str) -> list[Column]:
     """Combine partial aggregates made by :func:`sum_parts`."""
-    return [F.sum(f"{name}_{part}").alias(f"{name}_{part}") for part in ("n", "hi", "lo", "rest")]
+    return [F.sum(f"{name}_{part}").alias(f"{name}_{part}") for part in ("n", "sum")]
 
 
 def total_of(name: str) -> Column:
     """Sum of the non-NULL values: NULL if there are none, NaN if any is NaN."""
-    units = F.col(f"{name}_hi").cast("double") * F.lit(float(1 << LOW_BITS)) + F.col(
-        f"{name}_lo"
-    ).cast("double")
-    exact = F.coalesce(units / F.lit(UNITS_PER_ONE), F.lit(0.0))
-    rest = F.coalesce(F.col(f"{name}_rest"), F.lit(0.0))
-    return F.when(F.col(f"{name}_n") > 0, exact + rest)
+    return F.col(f"{name}_sum")
 
 
 def mean_of(name: str) -> Column:
     """Average of the non-NULL values: NULL if there are none, NaN if any is NaN."""
-    return total_of(name) / F.col(f"{name}_n")
+    return F.when(F.col(f"{name}_n") > 0, F.col(f"{name}_sum") / F.col(f"{name}_n"))

@@ -26,6 +26,10 @@ _ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}(:?\d{2})?)$"
 # The characters "\s" matches in the pattern above.
 _WHITE_SPACE = " \t\n\r\f\u000b"
 
+# A time of hours and minutes only.  The cast takes it on its own, but not before
+# a zone.
+_NO_SECONDS_PATTERN = r"(\d[T ]\d{2}:\d{2})(?![:\d])"
+
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_HOUR = 3_600 * _MICROS_PER_SECOND
 _MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
@@ -40,6 +44,12 @@ def _session_zone() -> str | None:
     return session.conf.get("spark.sql.session.timeZone") if session is not None else None
 
 
+def _cast_time(text: Column) -> Column:
+    """Text to a timestamp; seconds are added only where the plain cast fails."""
+    complete = F.regexp_replace(text, _NO_SECONDS_PATTERN, "$1:00")
+    return F.coalesce(text.try_cast("timestamp"), complete.try_cast("timestamp"))
+
+
 def parse_time(
     text: Column | str,
     time_zone: str | None = "UTC",
@@ -59,7 +69,7 @@ def parse_time(
     readable = raw.rlike(ISO_TIMESTAMP_PATTERN)
     if time_zone is None or time_zone == _session_zone():
         # The cast reads text without an offset in the session zone already.
-        parsed = F.when(readable, raw.try_cast("timestamp"))
+        parsed = F.when(readable, _cast_time(raw))
     else:
         trimmed = F.btrim(raw, F.lit(_WHITE_SPACE))
         with_time = F.when(
@@ -68,7 +78,7 @@ def parse_time(
         with_zone = F.when(with_time.rlike(_ZONE_SUFFIX_PATTERN), with_time).otherwise(
             F.concat(with_time, F.lit(f" {time_zone}"))
         )
-        parsed = F.when(readable, with_zone.try_cast("timestamp"))
+        parsed = F.when(readable, _cast_time(with_zone))
     if not strict:
         return parsed
     name = label or (text if isinstance(text, str) else "time")

@@ -306,33 +306,13 @@ def sort_by_date_status(df: DataFrame) -> DataFrame:
 
 
 # --- DuckDB statements of the same results, used as independent checks. ----
-# Sums are exact in the same way: finite values as integer parts of 1e-9
-# units, summed as integers, the rest as doubles.
-
-
-def _duckdb_total(column: str) -> str:
-    exact = f"NOT isnan({column}) AND abs({column}) < 1e6"
-    units = f"CAST(floor({column} * CAST(1e9 AS DOUBLE) + CAST(0.5 AS DOUBLE)) AS BIGINT)"
-    hi = f"sum(CASE WHEN {exact} THEN {units} >> 20 END)"
-    lo = f"sum(CASE WHEN {exact} THEN {units} & 1048575 END)"
-    return (
-        f"CASE WHEN count({column}) > 0 THEN "
-        f"coalesce((CAST({hi} AS DOUBLE) * CAST(1048576 AS DOUBLE) + CAST({lo} AS DOUBLE))"
-        f" / CAST(1e9 AS DOUBLE), CAST(0 AS DOUBLE))"
-        f" + coalesce(sum(CASE WHEN NOT ({exact}) THEN {column} END), CAST(0 AS DOUBLE)) END"
-    )
-
-
-def _duckdb_mean(column: str) -> str:
-    return f"({_duckdb_total(column)}) / count({column})"
-
 
 HOURLY_REVENUE_SQL = (
     SILVER_CTE_SQL
     + f"""SELECT date_trunc('hour', created_at_ts) AS event_hour,
        CAST(count(*) AS BIGINT) AS total_rides,
-       {_duckdb_total('price')} AS total_revenue,
-       {_duckdb_mean('price')} AS avg_price,
+       sum(price) AS total_revenue,
+       avg(price) AS avg_price,
        CAST(sum(CAST(status = 'completed' AS INTEGER)) AS BIGINT) AS completed_rides,
        CAST(sum(CAST(status = 'requested' AS INTEGER)) AS BIGINT) AS requested_rides
 FROM silver GROUP BY 1 ORDER BY 1 NULLS FIRST"""
@@ -342,10 +322,10 @@ DRIVER_STATS_SQL = (
     SILVER_CTE_SQL
     + f"""SELECT driver_id,
        CAST(count(*) AS BIGINT) AS total_rides,
-       {_duckdb_total('price')} AS total_revenue,
-       {_duckdb_mean('price')} AS avg_price,
-       {_duckdb_mean('distance_km')} AS avg_distance_km,
-       {_duckdb_mean('ride_duration_minutes')} AS avg_ride_duration_minutes,
+       sum(price) AS total_revenue,
+       avg(price) AS avg_price,
+       avg(distance_km) AS avg_distance_km,
+       avg(ride_duration_minutes) AS avg_ride_duration_minutes,
        CAST(count(*) FILTER (WHERE status = 'completed') AS BIGINT) AS completed_rides,
        count(*) FILTER (WHERE status = 'completed') / count(*) AS completion_rate
 FROM silver GROUP BY 1"""
@@ -355,9 +335,9 @@ RIDE_STATUS_DAILY_SQL = (
     SILVER_CTE_SQL
     + f"""SELECT CAST(created_at_ts AS DATE) AS ride_date, status,
        CAST(count(*) AS BIGINT) AS total_rides,
-       {_duckdb_mean('price')} AS avg_price,
-       {_duckdb_mean('distance_km')} AS avg_distance_km,
-       {_duckdb_mean('ride_duration_minutes')} AS avg_ride_duration_minutes
+       avg(price) AS avg_price,
+       avg(distance_km) AS avg_distance_km,
+       avg(ride_duration_minutes) AS avg_ride_duration_minutes
 FROM silver GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
 )
 
@@ -369,9 +349,9 @@ PASSENGER_STATS_SQL = (
        CAST(count(*) AS BIGINT) AS total_rides,
        CAST(count(*) FILTER (WHERE status = 'completed') AS BIGINT) AS completed_rides,
        CAST(count(*) FILTER (WHERE status = 'cancelled') AS BIGINT) AS cancelled_rides,
-       coalesce({_duckdb_total("CASE WHEN status = 'completed' THEN price END")}, 0) AS completed_spend,
-       {_duckdb_mean('price')} AS avg_price,
-       {_duckdb_mean('distance_km')} AS avg_distance_km
+       coalesce(sum(CASE WHEN status = 'completed' THEN price END), 0) AS completed_spend,
+       avg(price) AS avg_price,
+       avg(distance_km) AS avg_distance_km
 FROM silver GROUP BY 1"""
 )
 
@@ -379,7 +359,7 @@ HOURLY_REVENUE_BY_STATUS_SQL = (
     SILVER_CTE_SQL
     + f"""SELECT date_trunc('hour', created_at_ts) AS event_hour, status,
        CAST(count(*) AS BIGINT) AS total_rides,
-       {_duckdb_total('price')} AS total_revenue,
-       {_duckdb_mean('price')} AS avg_price
+       sum(price) AS total_revenue,
+       avg(price) AS avg_price
 FROM silver GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
 )

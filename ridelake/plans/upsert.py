@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ridelake.operators.gold import (
     SHARD,
@@ -26,11 +27,19 @@ from ridelake.operators.gold import (
     gold_partials,
     merge_partials,
 )
-from ridelake.sources.tables import path_exists, snapshot
+from ridelake.sources.tables import TRANSACTIONAL_FORMATS, path_exists, snapshot
 
 DEFAULT_SHARDS = 64
 
 
+def _load(spark: SparkSession, path: str, schema: StructType, format: str) -> DataFrame:
+    """The stored table, which may have no files yet; a transaction log knows its own schema."""
+    reader = spark.read.format(format)
+    if format not in TRANSACTIONAL_FORMATS:
+        reader = reader.schema(schema)
+    return reader.load(path)
+
+
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys) -> list:
     return [left[k].eqNullSafe(right[k]) for k in keys]
 
@@ -69,7 +78,7 @@ def upsert_groups(
         touched = [r[SHARD] for r in sharded.select(SHARD).distinct().collect()]
         if not touched:
             return
-        current = spark.read.format(format).load(path).where(F.col(SHARD).isin(touched))
+        current = _load(spark, path, sharded.schema, format).where(F.col(SHARD).isin(touched))
         keys = sharded.select(*table.keys)
         kept = current.join(keys, _null_safe_keys(current, keys, table.keys), "left_anti")
         write(kept.unionByName(sharded.select(*kept.columns)))
@@ -89,7 +98,7 @@ def read_gold(
     spark: SparkSession, path: str, table: GoldTable, format: str = "parquet"
 ) -> DataFrame:
     """The published columns of a sharded gold table, in table order."""
-    return spark.read.format(format).load(path).select(*table.schema.fieldNames())
+    return _load(spark, path, table.schema, format).select(*table.schema.fieldNames())
 
 
 APPLIED = "applied_increment"
@@ -135,7 +144,8 @@ def merge_increment(
     spark = new_silver.sparkSession
     staging = f"{root.rstrip('/')}/_staging"
     with snapshot(gold_partials(new_silver, table), staging, format) as new:
-        stored = spark.read.format(format).load(state_path(root, table))
+        schema = StructType([*new.schema, StructField(APPLIED, LongType()), StructField(SHARD, IntegerType())])
+        stored = _load(spark, state_path(root, table), schema, format)
         shard_ids = [
             r[SHARD]
             for r in new.select(table.shard(shards).alias(SHARD)).distinct().collect()

@@ -2,9 +2,9 @@
 
 Parquet is the default and the only format exercised locally; ``delta`` (or
 any other format on the classpath) is passed straight to Spark.  Parquet has
-no transaction log, so :func:`overwrite_table` stages a replacement and only
-then overwrites the target: a job that fails while computing the new table
-leaves the old one readable.  Transactional formats skip the staging copy.
+no transaction log, so :func:`overwrite_table` writes a replacement beside the
+target and then swaps the two folders.  Whatever step fails, the complete old
+or new table can be read afterwards.  Transactional formats write directly.
 """
 
 from __future__ import annotations
@@ -58,7 +58,11 @@ def work_root(spark: SparkSession, name: str) -> str:
 def read_table(
     spark: SparkSession, path: str, format: str = "parquet", columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """The latest snapshot of the table at ``path``; ``columns`` fixes the column order."""
+    """The latest snapshot of the table at ``path``; ``columns`` fixes the column order.
+
+    A table that an interrupted overwrite left aside is put back first.
+    """
+    _restore(spark, path)
     df = spark.read.format(format).load(path)
     return df.select(*columns) if columns else df
 
@@ -79,12 +83,12 @@ def overwrite_table(
 ) -> None:
     """Replace the whole table at ``path`` with ``df``; reruns are idempotent.
 
-    With ``staged`` (the default for non-transactional formats) the new rows
-    are first written beside the target; any failure up to that point leaves
-    the previous table untouched.  The target is then emptied by an overwrite
-    with no rows and the staged data files (or partition folders) are moved
-    in, which costs one rename each rather than a second copy of the data.
-    The staging folder is removed afterwards.
+    With ``staged`` (the default for non-transactional formats) the new table
+    is written beside the target, the old folder is renamed aside and the new
+    one renamed into its place, whatever the number of files.  If the second
+    rename fails, the old table is put back; if the process dies between the
+    two, the next read or overwrite does that.  On object stores a rename is a
+    copy, file by file: use a transactional format there.
     """
     if staged is None:
         staged = format not in TRANSACTIONAL_FORMATS
@@ -92,25 +96,41 @@ def overwrite_table(
         _write(df, path, format, partition_by)
         return
     spark = df.sparkSession
-    stage = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    run, target = uuid.uuid4().hex[:12], path.rstrip("/")
+    stage, aside = f"{target}.staging-{run}", f"{target}{_ASIDE}{run}"
     _write(df, stage, format, partition_by)
-    _write(spark.createDataFrame([], df.schema), path, format, partition_by)
-    _move_data_files(spark, stage, path)
-    _remove_own(spark, stage)
+    _restore(spark, path)
+    replaces = path_exists(spark, path)
+    if replaces:
+        _rename(spark, target, aside)
+    try:
+        _rename(spark, stage, target)
+    except Exception:
+        if replaces:
+            _rename(spark, aside, target)
+        raise
+    if replaces:
+        _remove_own(spark, aside)
+    spark.catalog.refreshByPath(path)
 
 
-def _move_data_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files and partition folders just written under ``source`` into ``target``."""
-    fs, src = _hadoop_path(spark, source)
-    _, dst = _hadoop_path(spark, target)
-    jvm = spark.sparkContext._jvm
-    for status in fs.listStatus(src):
-        name = status.getPath().getName()
-        data_file = status.isFile() and not name.startswith(("_", "."))
-        partition = status.isDirectory() and "=" in name
-        if data_file or partition:
-            if not fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(dst, name)):
-                raise RuntimeError(f"could not move {name} into {target}")
+_ASIDE = ".replaced-"
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, jpath = _hadoop_path(spark, source)
+    if not fs.rename(jpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+        raise RuntimeError(f"could not move {source} to {target}")
+
+
+def _restore(spark: SparkSession, path: str) -> None:
+    """Put back the table that an overwrite moved aside before it was interrupted."""
+    fs, target = _hadoop_path(spark, path.rstrip("/"))
+    if fs.exists(target) or not fs.exists(target.getParent()):
+        return
+    aside = [s.getPath() for s in fs.listStatus(target.getParent()) if s.getPath().getName().startswith(target.getName() + _ASIDE)]
+    if aside:
+        _rename(spark, aside[0].toString(), target.toString())
 
 
 @contextmanager

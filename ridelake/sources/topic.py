@@ -17,6 +17,9 @@ from ridelake.schemas import TOPIC_RECORD_SCHEMA
 
 TOPIC = "ride_events"
 BOOTSTRAP_SERVERS = "localhost:9092"
+# File streams skip files that are this much older than the newest one seen;
+# landed copies may keep old modification times, so nothing is ever too old.
+MAX_FILE_AGE = "36500d"
 
 
 def read_messages(
@@ -37,6 +40,7 @@ def read_messages(
     ``max_records_per_batch`` caps the records of one micro-batch on Kafka
     (``maxOffsetsPerTrigger``); a file source is capped by files instead
     (``max_files_per_batch``), which bounds records when files are bounded.
+    File sources take every file, however old; ``maxFileAge`` changes that.
     ``min_partitions`` lets Kafka split a large topic partition into several
     read tasks, so a partition holding much of the traffic is not one task.
     The start position applies only when the query has no checkpoint yet.
@@ -53,7 +57,9 @@ def read_messages(
         if min_partitions is not None:
             reader = reader.option("minPartitions", int(min_partitions))
     else:
-        reader = reader.schema(schema)
+        if max_records_per_batch is not None:
+            raise ValueError(f"{format} sources are capped by max_files_per_batch, not by records")
+        reader = reader.schema(schema).option("maxFileAge", MAX_FILE_AGE)
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_batch))
     reader = reader.options(**options)
@@ -73,7 +79,7 @@ def read_landing_lines(
     ``\\n`` keeps every line exactly as written.  That needs each file to fit
     in one task's memory; ``whole_files=False`` uses the splittable reader.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_batch))
     if not whole_files:

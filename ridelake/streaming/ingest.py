@@ -19,7 +19,7 @@ from ridelake.operators.cleaning import clean_rides
 from ridelake.operators.quality import quarantine_malformed
 from ridelake.schemas import BRONZE_SCHEMA, EVENT_FIELDS
 from ridelake.sources.tables import path_exists
-from ridelake.sources.topic import read_landing_lines
+from ridelake.sources.topic import MAX_FILE_AGE, read_landing_lines
 
 _EVENT = "event"
 
@@ -164,7 +164,8 @@ def clean_rides_stream(
     Parquet sink folder as a stream follows the sink's commit log, so only
     committed bronze files are taken.
     """
-    bronze = spark.readStream.format(format).schema(BRONZE_SCHEMA).load(bronze_path)
+    reader = spark.readStream.format(format).schema(BRONZE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+    bronze = reader.load(bronze_path)
     return append_stream(
         clean_rides(bronze), silver_path, checkpoint, format, trigger, partition_by=partition_by
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.cleaning import bronze_from_events
 from ridelake.plans.refresh import land_events, refresh_tables, table_path
 from ridelake.schemas import EVENT_SCHEMA, SILVER_SCHEMA
+from ridelake.sources import tables
 from ridelake.sources.tables import exclusive_writer, overwrite_table, read_table
 
 
@@ -49,6 +50,28 @@ def test_a_failed_overwrite_leaves_the_previous_table(spark, events, scratch):
     assert spark.read.parquet(path).count() == before
 
 
+@pytest.mark.parametrize("step", [0, 1])
+def test_an_interrupted_swap_keeps_a_complete_table(spark, scratch, monkeypatch, step):
+    path = f"{scratch}/numbers"
+    overwrite_table(spark.range(10), path)
+    rename, calls = tables._rename, []
+
+    def failing(*arguments):
+        calls.append(arguments)
+        if len(calls) > step:
+            raise OSError("made up for the test")
+        rename(*arguments)
+
+    # Every later rename fails as well, as if the process had died.
+    monkeypatch.setattr(tables, "_rename", failing)
+    with pytest.raises(OSError):
+        overwrite_table(spark.range(20), path)
+    monkeypatch.undo()
+    assert read_table(spark, path).count() == 10
+    overwrite_table(spark.range(20), path)
+    assert read_table(spark, path).count() == 20
+
+
 def test_refreshes_do_not_overlap(spark, events, scratch):
     land_events(events, scratch)
     with exclusive_writer(spark, scratch):

@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators.cleaning import clean_rides
-from ridelake.operators.gold import GOLD_TABLES, HOURLY_REVENUE_BY_STATUS, PASSENGER_STATS, gold
+from ridelake.operators.gold import (
+    DRIVER_STATS,
+    GOLD_TABLES,
+    HOURLY_REVENUE_BY_STATUS,
+    PASSENGER_STATS,
+    gold,
+)
 from ridelake.operators.quality import quarantine_malformed
 from ridelake.plans.upsert import build_incremental, gold_path, merge_increment, read_gold
 from ridelake.sources.topic import read_messages
@@ -268,3 +274,25 @@ def test_restarts_count_six_six_then_thirteen(spark, scratch):
     assert counts == [6, 6, 13]
     batch = bronze_from_records(edge_cases.message_records(spark))
     assert rows_of(spark.read.parquet(bronze).collect()) == rows_of(batch.collect())
+
+
+def test_landed_files_are_taken_however_old_they_are(spark, scratch):
+    landing, bronze, checkpoint = (os.path.join(scratch, d) for d in ("landing", "bronze", "ckpt"))
+    os.makedirs(landing)
+    for age_days, name in enumerate(("new", "old", "older")):
+        path = os.path.join(landing, name)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write('{"ride_id": "%s"}\n' % name)
+        then = 1_741_000_000 - 20 * 86_400 * age_days
+        os.utime(path, (then, then))
+        run_until_caught_up(ingest_bronze_files(spark, landing, bronze, checkpoint, trigger=CAUGHT_UP))
+    assert sorted(r.ride_id for r in spark.read.parquet(bronze).collect()) == ["new", "old", "older"]
+
+
+def test_an_incremental_table_can_start_without_rows(spark, scratch, odd_records):
+    silver = clean_rides(bronze_from_records(odd_records)).cache()
+    build_incremental(silver.limit(0), scratch, DRIVER_STATS)
+    path = gold_path(scratch, DRIVER_STATS)
+    assert read_gold(spark, path, DRIVER_STATS).count() == 0
+    merge_increment(silver, scratch, DRIVER_STATS, increment=1)
+    assert rows_of(read_gold(spark, path, DRIVER_STATS).collect()) == rows_of(gold(silver, DRIVER_STATS).collect())

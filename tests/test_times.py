@@ -121,3 +121,16 @@ def test_hour_date_and_delay(spark):
         (datetime(2025, 1, 2, 0), date(2025, 1, 2), -1),
         (None, None, None),
     ]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_times_without_seconds_are_the_same_in_every_session_zone(spark, zone):
+    texts = ["2025-03-10T08:15", "2025-03-10 08:15Z", "2025-03-10T08:15+01:00", "2025-03-10T08:15:00Z"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        found = df.select(F.unix_timestamp(parse_time("t", strict=True))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r[0] for r in found] == [1741594500, 1741594500, 1741590900, 1741594500]
