@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -60,14 +61,20 @@ class BytePairEncoder:
                 order[left + right] = rank
                 self.halves[left + right] = left, right
         self.order = order
+        # The next shorter token that a token begins with.
+        self.shorter = {
+            token: next((token[:k] for k in range(len(token) - 1, 0, -1) if token[:k] in order), None) for token in order
+        }
         self.automaton = ahocorasick.Automaton()
         for token in order:
             self.automaton.add_word(token, len(token))
         self.automaton.make_automaton()
         self.letter_of = {b: c for c, b in letters.items()}
+        self.apart: dict[tuple[str, str], bool] = {}
         self.words = regex.compile(WORD_PATTERN)
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.cache: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         # Decoding: all tokens' bytes in a row, and where each begins.
         pieces = [b""] * (max([*vocabulary.values(), *self.special.values()]) + 1)
         for token, at in vocabulary.items():
@@ -96,45 +103,54 @@ class BytePairEncoder:
             else:
                 return True
 
+    def _keeps_apart(self, left: str, right: str) -> bool:
+        """The same, remembered for the pairs that were asked for lately."""
+        known = self.apart.get((left, right))
+        if known is None:
+            if len(self.apart) >= CACHED_WORDS:
+                self.apart.clear()
+            known = self.apart[left, right] = self.compatible(left, right)
+        return known
+
     def _tokens(self, word: str) -> list[str]:
         """Tokens of a word given in byte letters."""
         if word in self.order:
             return [word]
-        starts: list[list[int]] = [[] for _ in word]
+        # Matches come in the order of their ends, so the last one at a place is its longest.
+        longest = [0] * len(word)
         for end, length in self.automaton.iter(word):
-            starts[end - length + 1].append(length)
-        for lengths in starts:
-            lengths.sort()
+            longest[end - length + 1] = length
         found: list[str] = []
-        left: list[list[int]] = [list(starts[0])]
         dead: set[tuple[int, int]] = set()  # (place, length of the token before it)
-        at = 0
+        at, before, token = 0, None, word[: longest[0]]
         while at < len(word):
-            before = found[-1] if found else ""
-            options = left[-1]
-            while options:
-                length = options.pop()
-                token = word[at : at + length]
-                if (at + length, length) not in dead and (not before or self.compatible(before, token)):
-                    found.append(token)
-                    at += length
-                    left.append(list(starts[at]) if at < len(word) else [])
+            while token is not None:
+                end = at + len(token)
+                if (end, len(token)) not in dead and (before is None or self._keeps_apart(before, token)):
                     break
+                token = self.shorter[token]
+            if token is not None:
+                found.append(token)
+                at, before = end, token
+                token = word[at : at + longest[at]] if at < len(word) else None
             else:
-                left.pop()
-                token = found.pop()
-                dead.add((at, len(token)))
-                at -= len(token)
+                dead.add((at, len(before)))
+                at -= len(before)
+                token = self.shorter[found.pop()]
+                before = found[-1] if found else None
         return found
 
     def _word(self, word: str) -> bytes:
-        """Ids of a word as little-endian 32-bit numbers, remembered for the next time."""
+        """Ids of a word as 32-bit numbers, remembered for the next time."""
         ids = self.cache.get(word)
         if ids is None:
-            letters = "".join(self.letter_of[b] for b in word.encode())
-            ids = np.array([self.ids[t] for t in self._tokens(letters)], "<i4").tobytes()
+            ids = self.earlier.get(word)
+            if ids is None:
+                letters = word.encode().decode("latin-1").translate(self.letter_of)
+                ids = array("i", map(self.ids.__getitem__, self._tokens(letters))).tobytes()
+            # When the words fill the cache, those that no one asks for again are forgotten.
             if len(self.cache) >= CACHED_WORDS:
-                self.cache.clear()
+                self.earlier, self.cache = self.cache, {}
             self.cache[word] = ids
         return ids
 
@@ -143,10 +159,10 @@ class BytePairEncoder:
         parts, at = [], 0
         for special in self.specials.finditer(text):
             parts += map(self._word, self.words.findall(text, at, special.start()))
-            parts.append(np.array([self.special[special[0]]], "<i4").tobytes())
+            parts.append(np.array([self.special[special[0]]], np.int32).tobytes())
             at = special.end()
         parts += map(self._word, self.words.findall(text, at) if at else self.words.findall(text))
-        return np.frombuffer(b"".join(parts), "<i4")
+        return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that token ids stand for."""
