@@ -93,7 +93,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
     """A model from the texts with a language.
 
     Document frequencies come from all of them; the regression itself is fitted
-    on at most ``MAX_LABELLED`` texts, chosen by a hash of the text.
+    on at most ``MAX_LABELLED`` different texts, chosen by a hash of the text.
     """
     rows = docs.where(F.col(lang).isNotNull() & (F.col(text) != "")).select(
         F.col(text).alias("text"), F.col(lang).alias("lang")
@@ -117,20 +117,25 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(at, n) for _, at, n in _counts(batch.column("text"))]
+            found = [(at.astype(np.int32).tobytes(), n.astype(np.int32).tobytes()) for _, at, n in _counts(batch.column("text"))]
+            at, n = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang"), pa.array([f[0] for f in found]), pa.array([f[1] for f in found])],
-                ["lang", "at", "n"],
+                [batch.column("lang"), pa.array(at, pa.binary()), pa.array(n, pa.binary())], ["lang", "at", "n"]
             )
 
-    rank = F.xxhash64("text")
-    sample = rows.select("lang", "text", rank.alias("rank")).orderBy("rank").limit(MAX_LABELLED)
-    found = sample.select("lang", "text").mapInArrow(vectors, "lang string, at array<long>, n array<long>").collect()
+    # Copies of a text share its hash and count as one, so a text that makes up
+    # a third of the rows can't fill the sample.
+    ranked = rows.withColumn("rank", F.xxhash64("text"))
+    last = ranked.select("rank").distinct().orderBy("rank").limit(MAX_LABELLED).agg(F.max("rank")).first()[0]
+    sample = ranked.where(F.col("rank") <= last).groupBy("rank").agg(F.min("lang").alias("lang"), F.min("text").alias("text"))
+    found = sample.select("lang", "text").mapInArrow(vectors, "lang string, at binary, n binary").collect()
+    found.sort(key=lambda r: (r["lang"], r["at"], r["n"]))
     languages = sorted({r["lang"] for r in found})
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
     if not languages:
         return model
-    data = [(np.array(r["at"]), np.array(r["n"]), languages.index(r["lang"])) for r in found if r["at"]]
+    data = [(np.frombuffer(r["at"], np.int32), np.frombuffer(r["n"], np.int32), languages.index(r["lang"])) for r in found if r["at"]]
+    data = [data[k] for k in np.random.Generator(np.random.PCG64(3)).permutation(len(data))]
     training = [(at, model.features(at, n), language) for at, n, language in data]
     kept_back = len(training) // 5
     _follow_leader(model, training[kept_back:])
