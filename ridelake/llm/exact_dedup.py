@@ -4,7 +4,9 @@ Copies are first merged where they are read (the map-side part of the
 aggregation), then per salted digest group, and last across the salts.  Each
 step groups by the digest and the full text, so two texts are merged only if
 they are equal in full.  A text that makes up a third of all rows therefore
-reaches the last step as a few rows.  Everything runs as DataFrame operations.
+reaches the last step as a few rows.  The result goes back to the rows by digest
+and a share of the ids, so the rows of one text are spread over several tasks.
+Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALTS = 16
+#: Shares that the ids of one text are dealt into; at most 63, the bits of a mask.
+SHARES = 32
 
 # Rank of a copy as one number, which hash aggregation can update in place:
 # longest text first, then the smallest id.
@@ -39,22 +43,29 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
         F.col(id_column).cast("long").alias("doc_id"),
         F.length(plain).alias("n_chars"),
         F.regexp_replace(plain, r"[\x20\x09-\x0D]+", "").alias("content"),
-    ).withColumn("text_sha256", F.sha2("content", 256))
-    local = rows.withColumn("best", F.expr(_RANK)).withColumn(
-        "salt", F.spark_partition_id() % F.lit(SALTS)
+    ).withColumns(
+        {"text_sha256": F.sha2("content", 256), "share": F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int")}
     )
+    local = rows.withColumns(
+        {
+            "best": F.expr(_RANK),
+            "shares": F.expr("shiftleft(1L, share)"),
+            "salt": F.spark_partition_id() % F.lit(SALTS),
+        }
+    )
+    merged = (F.min("best").alias("best"), F.bit_or("shares").alias("shares"))
     salted = local.groupBy("text_sha256", "content", "salt").agg(
-        F.min("best").alias("best"), F.count(F.lit(1)).alias("group_size")
+        *merged, F.count(F.lit(1)).alias("group_size")
     )
     whole = (
         salted.repartition("text_sha256")
         .groupBy("text_sha256", "content")
-        .agg(F.min("best").alias("best"), F.sum("group_size").alias("group_size"))
+        .agg(*merged, F.sum("group_size").alias("group_size"))
     )
     # Past this point the digest stands for the text, which holds while no
     # digest has two texts.
     groups = whole.groupBy("text_sha256").agg(
-        F.min("best").alias("best"),
+        *merged,
         F.sum("group_size").alias("group_size"),
         F.count(F.lit(1)).alias("texts"),
     )
@@ -65,10 +76,12 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
         .cast("long")
         .alias("keep_id"),
         "group_size",
+        # One row for each share that holds a copy.
+        F.explode(F.expr(f"filter(sequence(0, {SHARES - 1}), s -> getbit(shares, s) = 1)")).alias("share"),
     )
     return (
-        rows.select("doc_id", "text_sha256")
-        .join(groups, "text_sha256")
+        rows.select("doc_id", "text_sha256", "share")
+        .join(groups, ["text_sha256", "share"])
         .select(
             "doc_id",
             "keep_id",
