@@ -10,6 +10,9 @@ fields take JSON numbers (``NaN`` included) but not quoted numbers.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,15 +24,6 @@ PAYLOAD_NULL = "null"
 PAYLOAD_EMPTY = "empty"
 PAYLOAD_MALFORMED = "malformed"
 
-# A one-field schema plus a corrupt-record column: the parser sets the corrupt
-# column exactly when the text is not one JSON object, and a string field
-# accepts any value, so no field type can make a valid object look corrupt.
-_CORRUPT = "_unparsed"
-_OBJECT_PROBE = T.StructType(
-    [T.StructField("ride_id", T.StringType()), T.StructField(_CORRUPT, T.StringType())]
-)
-
-
 # A double field the JSON writer emitted as a quoted non-finite value; the
 # leading brace or comma rules out text inside a string, where quotes are escaped.
 _QUOTED_NON_FINITE = r'([{,])("(?:distance_km|price)"):"(NaN|Infinity|-Infinity)"'
@@ -47,9 +41,45 @@ def decode_payload(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+def _read_object(text: Column, schema: T.StructType, take: Callable[[Column], Column]) -> Column:
+    """``take`` of the one JSON object that ``text`` holds, or NULL if it holds anything else.
+
+    The parser ignores what follows a complete value, so the text is read as the
+    first of two array elements, the second being ``null``: trailing text, a
+    second object or a surplus bracket then breaks the array or its length.
+    """
+    listed = F.from_json(
+        F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(schema), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    )
+    # The lambda binds the parsed value, so the text is parsed once.
+    single = lambda rows: F.when((F.size(rows) == 2) & F.get(rows, F.lit(1)).isNull(), take(F.get(rows, F.lit(0))))
+    return F.get(F.transform(F.array(listed), single), F.lit(0))
+
+
+def _typed(text: Column, event: Column, field: T.StructField) -> Column:
+    """A parsed field, or NULL where the parser converted a value of another type.
+
+    The text is searched only where the value looks converted: a number that is
+    not finite may have been quoted, and text may have been a boolean, an object
+    or an array.
+    """
+    value, name = event[field.name], re.escape(field.name)
+    if isinstance(field.dataType, T.DoubleType):
+        odd = F.isnan(value) | (F.abs(value) == float("inf"))
+        other = text.rlike(rf'"{name}"\s*:\s*"')
+    elif isinstance(field.dataType, T.StringType):
+        odd = value.isin("true", "false") | F.substring(value, 1, 1).isin("{", "[")
+        other = text.rlike(rf'"{name}"\s*:\s*[tf{{\[]')
+    else:
+        return value
+    return F.when(~F.coalesce(odd, F.lit(False)), value).when(~other, value)
+
+
 def parse_event(text: Column | str, schema: T.StructType = EVENT_SCHEMA) -> Column:
     """JSON text to a struct of the event fields, permissively."""
-    return F.from_json(_col(text), schema, {"mode": "PERMISSIVE"})
+    text = _col(text)
+    fields = lambda event: F.struct(*[_typed(text, event, f).alias(f.name) for f in schema])
+    return _read_object(text, schema, lambda event: F.when(event.isNotNull(), fields(event)))
 
 
 def flatten_event(df: DataFrame, column: str, fields=EVENT_FIELDS) -> DataFrame:
@@ -60,11 +90,14 @@ def flatten_event(df: DataFrame, column: str, fields=EVENT_FIELDS) -> DataFrame:
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one complete JSON object (outer white space allowed).
 
-    Uses the same parser and options as :func:`parse_event`, so it agrees with
-    it on what counts as an object.  NULL text gives NULL.
+    Read like :func:`parse_event`, so the two agree on what counts as an
+    object.  NULL text gives NULL.
     """
-    probe = F.from_json(_col(text), _OBJECT_PROBE, {"columnNameOfCorruptRecord": _CORRUPT})
-    return probe.isNotNull() & probe[_CORRUPT].isNull()
+    text = _col(text)
+    # A string field accepts any value, so no field type makes an object look wrong.
+    probe = T.StructType([T.StructField("ride_id", T.StringType())])
+    found = _read_object(text, probe, lambda event: event.isNotNull())
+    return F.when(text.isNotNull(), F.coalesce(found, F.lit(False)))
 
 
 def payload_problem(value: Column | str) -> Column:

@@ -138,9 +138,12 @@ def preview_hourly_revenue_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def describe_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Columns of the stored bronze, silver and gold tables after a refresh."""
+    """Columns of the bronze, silver and gold tables as a refresh stores them.
+
+    The tables are written without rows: their columns don't depend on the data.
+    """
     root = work_root(spark, "describe")
-    land_events(_events(spark, source_dir), root)
+    land_events(_events(spark, source_dir).where(F.lit(False)), root)
     refresh_tables(spark, root)
     return inspection.describe_schema(spark, stored_tables(spark, root, with_bronze=True))
 

@@ -135,7 +135,8 @@ def merge_increment(
 ) -> None:
     """Merge silver rows that arrived since the last build or merge into ``table``.
 
-    Increments are merged in rising order of ``increment``.  Each state row
+    Increments are merged in rising order of ``increment``; one below the
+    latest that the table has absorbed raises a ValueError.  Each state row
     records the last increment it absorbed, so merging the same increment
     again -- after a failure between the state and gold writes, say -- leaves
     every group as it is.  Repeats within an increment count each time; a
@@ -146,6 +147,9 @@ def merge_increment(
     with snapshot(gold_partials(new_silver, table), staging, format) as new:
         schema = StructType([*new.schema, StructField(APPLIED, LongType()), StructField(SHARD, IntegerType())])
         stored = _load(spark, state_path(root, table), schema, format)
+        latest = stored.agg(F.max(APPLIED)).first()[0]
+        if latest is not None and latest > increment:
+            raise ValueError(f"{table.name} has absorbed increment {latest}; {increment} comes too late")
         shard_ids = [
             r[SHARD]
             for r in new.select(table.shard(shards).alias(SHARD)).distinct().collect()

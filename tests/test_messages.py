@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.functions.messages import (
@@ -125,3 +126,34 @@ def test_published_parquet_messages_ingest_back_to_the_input(spark, small_dir, s
     assert messages.schema.simpleString() == "struct<key:binary,value:binary>"
     back = bronze_from_records(messages).select(*EVENT_FIELDS)
     assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
+
+
+# Payloads made up for the test: valid JSON values of the wrong type, and text that is not one object.
+@pytest.mark.parametrize(
+    "payload, status, price",
+    [
+        ('{"status":"completed","price":"NaN"}', "completed", None),
+        ('{"status":"completed","price":"1.5"}', "completed", None),
+        ('{"status":true,"price":1.5}', None, 1.5),
+        ('{"status":"true","price":1.5}', "true", 1.5),
+        ('{"status":{"a":1},"price":2}', None, 2.0),
+        ('{"status":["x"],"price":2}', None, 2.0),
+        ('{"status":"[x]","price":2}', "[x]", 2.0),
+        ('{"status":7,"price":2}', "7", 2.0),
+        (' {"status":"a","price":2}\n', "a", 2.0),
+    ],
+)
+def test_mistyped_fields_are_null_and_the_others_survive(spark, payload, status, price):
+    df = spark.createDataFrame([(payload,)], "t string")
+    row = df.select(parse_event("t").alias("e"), is_json_object("t").alias("ok")).first()
+    assert (row["e"]["status"], row["e"]["price"], row["ok"]) == (status, price, True)
+
+
+@pytest.mark.parametrize(
+    "payload",
+    ['{"status":"a"} xyz', '{"status":"a"}{"status":"b"}', '{"status":"a"},{"status":"b"}', '{"status":"a"}]', "{'status':'a'}", "", "null", "[]"],
+)
+def test_text_that_is_not_one_object_gives_no_event(spark, payload):
+    df = spark.createDataFrame([(payload,)], "t string")
+    row = df.select(parse_event("t")["status"].alias("status"), is_json_object("t").alias("ok")).first()
+    assert (row["status"], row["ok"]) == (None, False)

@@ -134,6 +134,8 @@ def test_upserted_gold_equals_batch_gold(spark, scratch, odd_records, table):
     # Merging the same increment again changes nothing.
     merge_increment(middle, scratch, table, 1, shards=8)
     merge_increment(clean_rides(bronze_from_records(odd_records.where(day >= 20))), scratch, table, 2, shards=8)
+    with pytest.raises(ValueError, match="comes too late"):
+        merge_increment(middle, scratch, table, 1, shards=8)
     got = read_gold(spark, gold_path(scratch, table), table).collect()
     assert rows_of(got) == rows_of(gold(silver, table).collect())
 
