@@ -6,8 +6,8 @@ merge, and how they finish into the published columns.  The batch tables are
 ``finish(groupBy(keys).agg(partials))`` -- one hash aggregation with map-side
 partial aggregation and one exchange, so a hot key costs one partial row per
 task rather than a skewed reducer.  The same partials back the incremental
-upsert and the streaming tables, and their sums are exact (see
-:mod:`ridelake.functions.measures`), so every route gives identical rows.
+upsert and the streaming tables, so every route gives the same rows, with sums
+equal within floating-point tolerance.
 
 Semantics: revenue sums every status, cancelled included; ``total_rides``
 counts rows, repeats included; hours and days come from ``created_at_ts`` in
