@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.messages import decode_payload, parse_event
-from ridelake.operators import cleaning, gold, inspection, quality
+from ridelake.operators import cleaning, gold, inspection, quality, usage
 from ridelake.operators.cleaning import bronze_from_events, clean_rides
 from ridelake.plans.refresh import (
     land_events,
@@ -235,6 +235,21 @@ def null_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.null_counts(bronze_from_events(_events(spark, source_dir)))
 
 
+def repeated_ride_effect_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly rides and revenue with and without repeated rides."""
+    return usage.repeated_ride_effect(_silver(spark, source_dir))
+
+
+def driver_shifts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every driver's working shifts."""
+    return usage.driver_shifts(_silver(spark, source_dir))
+
+
+def passenger_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each week's new passengers who ride again in later weeks."""
+    return usage.passenger_retention(_silver(spark, source_dir))
+
+
 # --- DuckDB statements of the same results, used as independent checks. ----
 
 
