@@ -237,10 +237,14 @@ def is_contaminated() -> Column:
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated, with all their columns."""
-    marked = mark_quotes(docs, benchmark, id_column, text).where(is_contaminated())
-    dropped = marked.select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(id_column).eqNullSafe(F.col("_dropped")), "left_anti")
+    """The rows of ``docs`` that are not contaminated, with all their columns.
+
+    Rows are told apart by id and text, so ids may be missing or repeated.
+    """
+    row = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text"))
+    marked = mark_quotes(docs.select(row.alias("id"), F.col(text).alias("text")), benchmark, "id", "text")
+    dropped = marked.where(is_contaminated()).select(F.col("doc_id").alias("_dropped"))
+    return docs.join(dropped, row.eqNullSafe(F.col("_dropped")), "left_anti")
 
 
 def decontamination_report(spark: SparkSession, folder: str) -> DataFrame:

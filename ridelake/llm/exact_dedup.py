@@ -11,7 +11,7 @@ Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALTS = 16
@@ -29,6 +29,10 @@ _RANK = (
 _RANKED_ID = f"cast(best % {_SPAN} - {_SHIFT} as bigint)"
 
 
+def _without_space(text: Column) -> Column:
+    return F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
+
+
 def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, the id that stays, group size, kept, digest.
 
@@ -42,7 +46,7 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     rows = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.length(plain).alias("n_chars"),
-        F.regexp_replace(plain, r"[\x20\x09-\x0D]+", "").alias("content"),
+        _without_space(plain).alias("content"),
     ).withColumns(
         {"text_sha256": F.sha2("content", 256), "share": F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).cast("int")}
     )
@@ -93,10 +97,16 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
 
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
+    """The rows of ``docs`` that stay, with all their columns.
+
+    Rows are told apart by id and text, so a copy does not take another text of
+    the same (or no) id along.
+    """
     dropped = duplicate_groups(docs, id_column, text).where(~F.col("kept"))
-    dropped = dropped.select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(id_column).eqNullSafe(F.col("_dropped")), "left_anti")
+    dropped = dropped.select(F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_digest"))
+    digest = F.sha2(_without_space(F.coalesce(F.col(text), F.lit(""))), 256)
+    same = F.col(id_column).eqNullSafe(F.col("_dropped")) & (digest == F.col("_digest"))
+    return docs.join(dropped, same, "left_anti")
 
 
 def exact_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

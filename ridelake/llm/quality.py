@@ -106,6 +106,9 @@ def weigh(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(MAX_LABELLED)
+        # A document labelled more than once is good only if every label says so.
+        .groupBy("doc_id")
+        .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
         .select(
             F.col("doc_id").alias("_labelled"),
             ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"),
