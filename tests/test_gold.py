@@ -184,9 +184,9 @@ def test_revenue_by_status_adds_up_to_hourly_revenue(spark, data_root):
             assert abs(row.revenue - revenue) <= 1e-9 * max(1.0, abs(revenue))
 
 
-def test_repeat_searches_shuffle_hashes_before_values(spark, small_dir):
+def test_repeat_searches_read_the_table_once_without_a_join(spark, small_dir):
     for job in (jobs.duplicate_ride_ids_job, jobs.republished_messages_job):
         plan = _plan(job(spark, small_dir))
-        exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-        assert any("_hash" in line for line in exchanges)
+        assert plan.count("FileScan parquet") == 1
+        assert "Join" not in plan
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
