@@ -1,10 +1,12 @@
 """Quality classifier by importance resampling.
 
-Two generative models of hashed character n-grams are learned: one from labelled
-good documents (the target), one from the whole raw corpus.  A document's weight
-is the mean logarithm of how much more likely its n-grams are under the target.
-Only n-grams that clearly speak against the target count, so that a few bad
-passages are not made up for by a long ordinary text.  The documents with the
+Two generative models of hashed character n-grams and words are learned: one from
+labelled good documents (the target), one from the whole raw corpus.  A document's
+weight is the mean logarithm of how much more likely its n-grams are under the
+target, and a share for its words.  Only n-grams and words that clearly speak
+against the target count, so that a few bad passages are not made up for by a long
+ordinary text.  N-grams tell junk from prose; words tell the few toxic ones of a
+text that is ordinary otherwise, in rarer languages too.  The documents with the
 largest weight plus Gumbel noise are kept, a sample without replacement.  How
 many are kept follows from the labels: as many as weigh at least as much as the
 cut that best tells good from bad ones.
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.words import LOWER, mix, powers, text_slices
+from ridelake.llm.words import ALPHANUMERIC, LOWER, mix, powers, split_words, text_slices
 
 NGRAM = 6
 BUCKETS = 1 << 18
@@ -27,16 +29,23 @@ BUCKETS = 1 << 18
 SMOOTHING = 5.0
 #: Log ratios above this say nothing about a document.
 AGAINST = -0.5
+WORD_BUCKETS = 1 << 20
+WORD_SMOOTHING = 2.0
+WORD_AGAINST = -1.2
+#: Share of the words in the weight.  Their sum is divided by the root of the text's
+#: length, as the noise of ordinary words grows, so that length hides no toxic word.
+WORD_SHARE = 0.06
 #: Labelled documents that the target model and the cut are learned from, at most.
 MAX_LABELLED = 10_000
 #: Size of the noise in units of the weight.
 TEMPERATURE = 0.001
 
 
-def _features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bucket per byte, bounds) of the n-grams that end at each byte of some texts.
+def _features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, bucket per byte, its bounds, bucket per word, its bounds) of some texts.
 
-    The first bytes of a text, where no n-gram ends, have bucket 0.
+    A byte has the n-gram that ends there; the first bytes of a text, where none
+    ends, have bucket 0.  Word buckets follow those of the n-grams.
     """
     for texts in text_slices(column):
         data = LOWER[texts.data].astype(np.uint64)
@@ -48,21 +57,31 @@ def _features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         buckets[len(data) - count :] = 1 + mix(hashes) % np.uint64(BUCKETS - 1)
         for k in range(NGRAM - 1):
             buckets[np.minimum(texts.offsets[:-1] + k, texts.offsets[1:] - 1)[np.diff(texts.offsets) > 0]] = 0
-        yield texts.first, buckets, texts.offsets
+        words = split_words(texts, ALPHANUMERIC)
+        yield texts.first, buckets, texts.offsets, BUCKETS + (words.hash % np.uint64(WORD_BUCKETS)).astype(np.int64), words.bounds
+
+
+def _against(raw: np.ndarray, target: np.ndarray, smoothing: float, limit: float) -> np.ndarray:
+    """Log ratio per bucket of the target model to the raw model, where it is below ``limit``, else 0."""
+    expected = raw * (target.sum() / max(raw.sum(), 1))
+    ratio = np.log((target + smoothing) / (expected + smoothing))
+    return np.where(ratio < limit, ratio, 0)
 
 
 def _model(docs: DataFrame) -> np.ndarray:
     """Log ratio per bucket of the target model to the raw model; ``docs`` has text and good."""
-    pieces = 64
+    pieces, size = 64, BUCKETS + WORD_BUCKETS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), np.int64)
+        counts = np.zeros((2, size), np.int64)
         for batch in batches:
             good = batch.column("good").fill_null(False).to_numpy(zero_copy_only=False)
-            for first, buckets, bounds in _features(batch.column("text")):
-                counts[0] += np.bincount(buckets, minlength=BUCKETS)
-                chosen = np.repeat(good[first : first + len(bounds) - 1], np.diff(bounds))
-                counts[1] += np.bincount(buckets[chosen], minlength=BUCKETS)
+            for first, grams, gram_bounds, words, word_bounds in _features(batch.column("text")):
+                buckets = np.concatenate([grams, words])
+                counts[0] += np.bincount(buckets, minlength=size)
+                own = good[first : first + len(gram_bounds) - 1]
+                chosen = np.concatenate([np.repeat(own, np.diff(b)) for b in (gram_bounds, word_bounds)])
+                counts[1] += np.bincount(buckets[chosen], minlength=size)
         yield _pieces(range(pieces), np.split(counts, pieces, axis=1))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,14 +93,13 @@ def _model(docs: DataFrame) -> np.ndarray:
 
     schema = "piece long, counts binary"
     parts = docs.select("text", "good").mapInArrow(count, schema).repartition("piece").mapInArrow(add, schema)
-    counts = np.zeros((2, pieces, BUCKETS // pieces))
+    counts = np.zeros((2, pieces, size // pieces))
     for piece, blob in parts.collect():
         counts[:, piece] = np.frombuffer(blob, np.int64).reshape(2, -1)
     raw, target = counts.reshape(2, -1)
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    ratio = np.log((target + SMOOTHING) / (expected + SMOOTHING))
-    ratio[0] = 0
-    return np.where(ratio < AGAINST, ratio, 0)
+    grams = _against(raw[:BUCKETS], target[:BUCKETS], SMOOTHING, AGAINST)
+    grams[0] = 0
+    return np.concatenate([grams, _against(raw[BUCKETS:], target[BUCKETS:], WORD_SMOOTHING, WORD_AGAINST)])
 
 
 def _pieces(numbers, counts) -> pa.RecordBatch:
@@ -123,9 +141,14 @@ def weigh(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weights = np.zeros(len(batch))
-            for first, buckets, bounds in _features(batch.column("text")):
-                sums = np.concatenate([[0.0], np.cumsum(ratio.value[buckets])])
-                weights[first : first + len(bounds) - 1] = np.diff(sums[bounds]) / (np.diff(bounds) + 100)
+            for first, grams, gram_bounds, words, word_bounds in _features(batch.column("text")):
+                of_grams, of_words = (
+                    np.diff(np.concatenate([[0.0], np.cumsum(ratio.value[buckets])])[bounds])
+                    for buckets, bounds in ((grams, gram_bounds), (words, word_bounds))
+                )
+                weights[first : first + len(of_grams)] = of_grams / (
+                    np.diff(gram_bounds) + 100
+                ) + WORD_SHARE * of_words / np.sqrt(np.diff(word_bounds) + 100)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("good"), pa.array(weights)], ["doc_id", "good", "weight"]
             )

@@ -83,6 +83,29 @@ def test_quality_keeps_good_texts(spark):
     assert keep_quality(docs.limit(0), labels).count() == 0
 
 
+def test_few_toxic_words_are_found_in_a_rare_language(spark):
+    # Words made up from the syllables of ordinary text stand for the toxic ones.
+    rng = random.Random(12)
+    rows, labels, toxic = [], [], set()
+    for letters, count in (("abcdefgh", 1500), ("stuvwxyz", 300)):
+        syllables = [a + b for a in letters[:4] for b in letters[4:]]
+        word = lambda: "".join(rng.choices(syllables, k=rng.randint(1, 6)))
+        insults = ["".join(rng.choices(syllables, k=3)) for _ in range(5)]
+        for _ in range(count):
+            i, words = len(rows), [word() for _ in range(rng.randint(200, 500))]
+            bad = rng.random() < 0.15
+            for _ in range(4 * bad):
+                words.insert(rng.randrange(len(words)), rng.choice(insults))
+            rows.append((i, " ".join(words)))
+            labels.append((i, 1, int(bad)))
+            toxic |= {i} if bad else set()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = {r["doc_id"] for r in keep_quality(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int")).collect()}
+    rare = {i for i in toxic if i >= 1500}
+    assert len(kept & rare) <= 0.1 * len(rare)
+    assert len(kept - toxic) >= 0.95 * (len(rows) - len(toxic))
+
+
 def test_held_out_languages(spark):
     rng = random.Random(9)
     rows = [(i, t, name) for i, (t, name) in enumerate(
