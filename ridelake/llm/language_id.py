@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from ridelake.llm.words import LOWER, mix, powers, text_slices
 
 BUCKETS = 1 << 14
-#: Labelled texts that the regression is trained on, at most.
+#: Labelled texts that the regression is trained on, about.  Languages share them
+#: evenly, what a rare one leaves goes to the others.
 MAX_LABELLED = 4_000
+#: Texts that each language gets however many languages there are, if it has them.
+LEAST_PER_LANGUAGE = 100
 UNDETERMINED = "und"
 
 
@@ -89,11 +92,23 @@ def _follow_leader(
     model.weights = np.where(np.abs(pull) > l1, (np.sign(pull) * l1 - pull) / step, 0.0)
 
 
+def _share(sizes: list[int]) -> int:
+    """The most texts that one language gives to the sample, given how many each has."""
+    left = MAX_LABELLED
+    for done, size in enumerate(sorted(sizes)):
+        share = left // (len(sizes) - done)
+        if size > share:
+            return max(share, LEAST_PER_LANGUAGE)
+        left -= size
+    return max(sizes)
+
+
 def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """A model from the texts with a language.
 
     Document frequencies come from all of them; the regression itself is fitted
-    on at most ``MAX_LABELLED`` different texts, chosen by a hash of the text.
+    on about ``MAX_LABELLED`` different texts, those of each language with the
+    smallest hashes, so that a rare language is learned from a table of any size.
     """
     rows = docs.where(F.col(lang).isNotNull() & (F.col(text) != "")).select(
         F.col(text).alias("text"), F.col(lang).alias("lang")
@@ -126,20 +141,29 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
     # Copies of a text share its hash and count as one, so a text that makes up
     # a third of the rows can't fill the sample.
     ranked = rows.withColumn("rank", F.xxhash64("text"))
-    last = ranked.select("rank").distinct().orderBy("rank").limit(MAX_LABELLED).agg(F.max("rank")).first()[0]
-    sample = ranked.where(F.col("rank") <= last).groupBy("rank").agg(F.min("lang").alias("lang"), F.min("text").alias("text"))
+    sizes = dict(ranked.select("lang", "rank").distinct().groupBy("lang").count().collect())
+    if not sizes:
+        return LanguageModel([], idf, np.zeros((BUCKETS, 0)))
+    # Hashes are spread evenly, so a share of their range holds that share of the texts.
+    share = _share(list(sizes.values()))
+    bounds = [(name, min(-(2**63) + 2**64 * share // size, 2**63 - 1)) for name, size in sizes.items()]
+    bounds = docs.sparkSession.createDataFrame(bounds, "lang string, bound long")
+    chosen = ranked.join(F.broadcast(bounds), "lang").where("rank <= bound")
+    sample = chosen.groupBy("lang", "rank").agg(F.min("text").alias("text"))
     found = sample.select("lang", "text").mapInArrow(vectors, "lang string, at binary, n binary").collect()
     found.sort(key=lambda r: (r["lang"], r["at"], r["n"]))
     languages = sorted({r["lang"] for r in found})
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
-    if not languages:
-        return model
     data = [(np.frombuffer(r["at"], np.int32), np.frombuffer(r["n"], np.int32), languages.index(r["lang"])) for r in found if r["at"]]
     data = [data[k] for k in np.random.Generator(np.random.PCG64(3)).permutation(len(data))]
     training = [(at, model.features(at, n), language) for at, n, language in data]
-    kept_back = len(training) // 5
-    _follow_leader(model, training[kept_back:])
-    scores = [(values @ model.weights[at], language) for at, values, language in training[:kept_back]]
+    # Every fifth text of a language is kept back, so none is kept back as a whole.
+    seen, kept_back, learned = [0] * len(languages), [], []
+    for row in training:
+        seen[row[2]] += 1
+        (learned if seen[row[2]] % 5 else kept_back).append(row)
+    _follow_leader(model, learned)
+    scores = [(values @ model.weights[at], language) for at, values, language in kept_back]
     loss = lambda t: -sum(np.log(_softmax(s / t)[language] + 1e-12) for s, language in scores)
     model.temperature = float(min(np.geomspace(0.02, 5, 40), key=loss)) if scores else 1.0
     return model

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.llm import language_id
 from ridelake.llm.language_id import identify_held_out
 from ridelake.llm.language_model import PRIOR, score_texts
 from ridelake.llm.quality import keep_quality
@@ -120,3 +121,14 @@ def test_held_out_languages(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
     nothing = identify_held_out(docs, F.lit(True)).select("lang_pred").distinct().collect()
     assert [r[0] for r in nothing] == ["und"]
+
+
+def test_a_rare_language_is_learned_from_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_LABELLED", 100)
+    rng = random.Random(10)
+    rows = [(t, name) for name, letters, n in (("x", "abcde", 3000), ("y", "fghij", 3000), ("z", "klmno", 6)) for t in texts_of(rng, letters, n, 30)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    new = [(i, t, None) for i, t in enumerate(texts_of(rng, "klmno", 20, 30), len(rows))]
+    docs = docs.union(spark.createDataFrame(new, docs.schema))
+    found = identify_held_out(docs, F.col("lang").isNull()).where("held_out").collect()
+    assert len(found) == 20 and sum(r["lang_pred"] == "z" for r in found) >= 18
