@@ -3,8 +3,9 @@
 A gear hash rolls over the bytes of a text and ends a chunk wherever its top
 bits are zero.  The cut depends only on the last 32 bytes, so an insertion moves
 no cut but those next to it, and a copied passage has the same chunks wherever it
-stands.  Chunks are compared by digest over the whole corpus.  A run of
-consecutive shared chunks that is long enough is a repeated passage.
+stands.  Runs of consecutive chunks that are just long enough for a passage are
+compared by digest over the whole corpus, so that common chunks in a new order are
+no repeat.  Shared runs that overlap or touch make up one repeated passage.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from ridelake.llm.words import Texts, mix, powers, text_slices
 
 #: A cut is made at one byte in 2 ** CUT_BITS on average.
 CUT_BITS = 5
-#: Shortest run of shared chunks that counts as a passage, in bytes.
+#: Shortest run of chunks that counts as a passage, in bytes.
 PASSAGE_BYTES = 120
 
 _GEAR = np.random.Generator(np.random.PCG64(11)).integers(0, 2**32, 256, dtype=np.uint32)
@@ -54,20 +55,46 @@ def _chunks(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix(np.add.reduceat(codes, starts[:-1]) + length.astype(np.uint64))
 
 
-def _parts(rows: pa.Table) -> Iterator[tuple[Texts, np.ndarray, np.ndarray, np.ndarray]]:
-    """(texts, chunk starts, digests, row of each chunk) of a pack."""
+def _runs(texts: Texts, starts: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First chunk, end and digest of the shortest runs of PASSAGE_BYTES from and up to each cut.
+
+    Those from a cut reach the start of every copied passage, those up to a cut its end.
+    """
+    count = len(starts)
+    edges = np.searchsorted(starts, texts.offsets)
+    row = np.searchsorted(edges, np.arange(count), "right") - 1
+    begin = np.arange(count - 1)
+    end = np.searchsorted(starts, starts[:-1] + PASSAGE_BYTES)
+    inside = end <= edges[row[:-1] + 1]
+    up_to = np.arange(1, count)
+    since = np.searchsorted(starts, starts[1:] - PASSAGE_BYTES, "right") - 1
+    fits = since >= edges[np.searchsorted(edges, up_to) - 1]
+    pairs = np.unique(np.concatenate([begin[inside] * count + end[inside], since[fits] * count + up_to[fits]]))
+    begin, end = pairs // count, pairs % count
+    length = end - begin
+    digests = length.astype(np.uint64)
+    open_runs, factors = np.arange(len(begin)), powers(int(length.max(initial=0)) + 2)
+    for k in range(int(length.max(initial=0))):
+        open_runs = open_runs[length[open_runs] > k]
+        digests[open_runs] += chunks[begin[open_runs] + k] * factors[k + 1]
+    return begin, end, mix(digests)
+
+
+def _parts(rows: pa.Table) -> Iterator[tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(texts, chunk starts, first chunk, end, digest and row of each run) of a pack."""
     for texts in text_slices(rows["text"]):
-        starts, digests = _chunks(texts)
-        row = texts.first + np.searchsorted(texts.offsets, starts[:-1], "right") - 1
-        yield texts, starts, digests, row
+        starts, chunks = _chunks(texts)
+        begin, end, digests = _runs(texts, starts, chunks)
+        row = texts.first + np.searchsorted(texts.offsets, starts[begin], "right") - 1
+        yield texts, starts, begin, end, digests, row
 
 
 def _held(rows: pa.Table) -> list[Keys]:
-    """Distinct chunks of a pack: how many rows hold each, and the smallest id of these."""
+    """Distinct runs of a pack: how many rows hold each, and the smallest id of these."""
     ids = rows["doc_id"].to_numpy()
     parts = list(_parts(rows))
-    digests = np.concatenate([p[2] for p in parts])
-    row = np.concatenate([p[3] for p in parts])
+    digests = np.concatenate([p[4] for p in parts])
+    row = np.concatenate([p[5] for p in parts])
     order = np.lexsort((ids[row], digests))
     digests, row = digests[order], row[order]
     new = np.ones(len(digests), dtype=bool)
@@ -98,30 +125,37 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "t
                 table = unpack(blob)
                 ids = table["doc_id"].to_numpy()
                 parts = list(_parts(table))
-                _, at = np.unique(np.concatenate([p[2] for p in parts]), return_inverse=True)
+                _, at = np.unique(np.concatenate([p[4] for p in parts]), return_inverse=True)
                 holders, first = (x[at] for x in read_answers(reply, 0))
                 done = 0
-                for texts, starts, digests, row in parts:
+                for texts, starts, begin, end, digests, row in parts:
                     own = slice(done, done + len(digests))
                     done += len(digests)
-                    yield _marked(texts, starts, row, ids, holders[own] > 1, first[own])
+                    shared = holders[own] > 1
+                    later = shared & (first[own] != ids[row])
+                    covered, cut = (_covered(begin[k], end[k], len(starts) - 1) for k in (shared, later))
+                    yield _marked(texts, starts, ids, covered, cut)
 
     return with_answers(packs, answers).mapInArrow(
         mark, "doc_id long, n_chunks long, spans array<struct<start: long, end: long>>, removed long, text string"
     )
 
 
-def _marked(
-    texts: Texts, starts: np.ndarray, row: np.ndarray, ids: np.ndarray, shared: np.ndarray, first: np.ndarray
-) -> pa.RecordBatch:
-    """Repeated passages of some texts, given which chunks are shared and who has them first."""
+def _covered(begin: np.ndarray, end: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` chunks lie in any of the runs."""
+    return np.cumsum(np.bincount(begin, minlength=count + 1) - np.bincount(end, minlength=count + 1))[:count] > 0
+
+
+def _marked(texts: Texts, starts: np.ndarray, ids: np.ndarray, shared: np.ndarray, cut: np.ndarray) -> pa.RecordBatch:
+    """Repeated passages of some texts, given which chunks are in shared runs and which of them to cut."""
+    row = texts.first + np.searchsorted(texts.offsets, starts[:-1], "right") - 1
     characters = np.concatenate([[0], np.cumsum((texts.data & 0xC0) != 0x80)])
     edge = np.ones(len(row) + 1, dtype=bool)
     edge[1:-1] = (shared[1:] != shared[:-1]) | (row[1:] != row[:-1])
     runs = np.flatnonzero(edge)
     found: dict[int, list[tuple[int, int]]] = {}
     for a, b in zip(runs[:-1], runs[1:]):
-        if shared[a] and starts[b] - starts[a] >= PASSAGE_BYTES:
+        if shared[a]:
             found.setdefault(int(row[a]), []).append((a, b))
     out = []
     for at, passages in found.items():
@@ -129,7 +163,7 @@ def _marked(
         keep = np.ones(end - begin, dtype=bool)
         for a, b in passages:
             for chunk in range(a, b):
-                if first[chunk] != ids[at]:
+                if cut[chunk]:
                     keep[starts[chunk] - begin : starts[chunk + 1] - begin] = False
         zero = characters[begin]
         spans = [{"start": int(characters[starts[a]] - zero), "end": int(characters[starts[b]] - zero)} for a, b in passages]

@@ -67,6 +67,20 @@ def test_repeated_passages_are_found_and_cut(spark):
         assert len(row["text"]) == len(texts[i]) - row["removed"]
 
 
+def test_common_phrases_in_a_new_order_are_no_repeat(spark):
+    rng = random.Random(7)
+    phrases = ["".join(rng.choices("abcdefghijklmnop ", k=50)) for _ in range(8)]
+    seen, texts = set(), []
+    while len(texts) < 60:  # two phrases often stand side by side, three never do twice
+        order = rng.choices(range(8), k=5)
+        threes = set(zip(order, order[1:], order[2:]))
+        if len(threes) == 3 and not threes & seen:
+            seen |= threes
+            texts.append("".join(phrases[k] for k in order))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert repeated_passages(docs).count() == 0
+
+
 def test_quality_keeps_good_texts(spark):
     rng = random.Random(8)
     vocabularies = texts_of(rng, "abcde", 1, 1)[0], texts_of(rng, "vwxyz", 1, 1)[0]
