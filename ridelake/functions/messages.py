@@ -87,6 +87,17 @@ def flatten_event(df: DataFrame, column: str, fields=EVENT_FIELDS) -> DataFrame:
     return df.select(*[F.col(f"{column}.{name}").alias(name) for name in fields])
 
 
+def event_fields(text: Column | str, schema: T.StructType = EVENT_SCHEMA) -> Column:
+    """JSON text to one column per event field; all are NULL if the text is no object.
+
+    This is a generator, for use in ``select``.  Each text is parsed once, whatever is
+    done with the fields: Spark copies an ordinary expression into every later filter
+    and projection that uses it, but never a generator.
+    """
+    nothing = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    return F.inline(F.array(F.coalesce(parse_event(text, schema), nothing)))
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one complete JSON object (outer white space allowed).
 

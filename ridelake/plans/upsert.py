@@ -7,14 +7,20 @@ merged with the stored partials of the same groups and finished into gold rows.
 
 Both tables are Parquet partitioned by a shard column: the UTC day of the time
 key, or a hash bucket of the driver.  A merge rewrites only the shards that
-hold a touched group, with Spark's dynamic partition overwrite; within such a
-shard the other groups are rewritten unchanged.  A transactional format would
-do the same with ``MERGE INTO``; the shard layout keeps the rewrite bounded
-without one.
+hold a touched group; within such a shard the other groups are rewritten
+unchanged.  A transactional format would do the same with ``MERGE INTO``; the
+shard layout keeps the rewrite bounded without one.
+
+Each shard has two slots.  A small file beside them says which one is in use.  A
+merge writes the touched shards to their other slots and then replaces that file,
+so all shards change in one step, and a failure at any point before leaves every
+group as it was.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,17 +33,51 @@ from ridelake.operators.gold import (
     gold_partials,
     merge_partials,
 )
-from ridelake.sources.tables import TRANSACTIONAL_FORMATS, path_exists, snapshot
+from ridelake.sources.files import path_exists, read_text, replace_text
+from ridelake.sources.tables import TRANSACTIONAL_FORMATS, snapshot
 
+#: Hash buckets of a new table; a stored one keeps the number it was built with.
 DEFAULT_SHARDS = 64
+SLOT = "slot"
+#: Names with a leading underscore are no data to Spark's readers.
+_IN_USE = "_shards_in_use.json"
+
+
+def _in_use(spark: SparkSession, path: str, shards: int = DEFAULT_SHARDS) -> dict:
+    """``buckets``, the number of hash buckets, and the shards whose slot 0 or 1 is in use."""
+    file = f"{path.rstrip('/')}/{_IN_USE}"
+    return json.loads(read_text(spark, file)) if path_exists(spark, file) else {"buckets": shards, "slots": [[], []]}
 
 
 def _load(spark: SparkSession, path: str, schema: StructType, format: str) -> DataFrame:
-    """The stored table, which may have no files yet; a transaction log knows its own schema."""
+    """The rows in use, with their shard; a transaction log knows its own schema."""
+    slots = _in_use(spark, path)["slots"]
+    if not any(slots):
+        return spark.createDataFrame([], StructType([*schema, StructField(SHARD, IntegerType())]))
     reader = spark.read.format(format)
     if format not in TRANSACTIONAL_FORMATS:
-        reader = reader.schema(schema)
-    return reader.load(path)
+        places = [StructField(SLOT, IntegerType()), StructField(SHARD, IntegerType())]
+        reader = reader.schema(StructType([*schema, *places]))
+    used = [(F.col(SLOT) == slot) & F.col(SHARD).isin(shards) for slot, shards in enumerate(slots)]
+    return reader.load(path).where(used[0] | used[1]).drop(SLOT)
+
+
+def _put(frame: DataFrame, path: str, in_use: dict, touched: list[int], format: str) -> None:
+    """Write ``frame`` as the new content of the ``touched`` shards."""
+    first = set(in_use["slots"][0])
+    now = [sorted(set(touched) - first), sorted(set(touched) & first)]
+    (
+        # One writer per shard.
+        frame.withColumn(SLOT, F.col(SHARD).isin(now[1]).cast("int"))
+        .repartition(SHARD)
+        .write.format(format)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SLOT, SHARD)
+        .save(path)
+    )
+    slots = [sorted((set(old) - set(touched)) | set(new)) for old, new in zip(in_use["slots"], now)]
+    replace_text(frame.sparkSession, f"{path.rstrip('/')}/{_IN_USE}", json.dumps(in_use | {"slots": slots}))
 
 
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys) -> list:
@@ -58,30 +98,17 @@ def upsert_groups(
     the shards holding those groups are rewritten.
     """
     spark = rows.sparkSession
-    sharded = rows.withColumn(SHARD, table.shard(shards)).persist(StorageLevel.MEMORY_AND_DISK)
+    in_use = _in_use(spark, path, shards)
+    sharded = rows.withColumn(SHARD, table.shard(in_use["buckets"])).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        def write(frame: DataFrame) -> None:
-            # One writer per shard, and only the shards present are replaced.
-            (
-                frame.repartition(SHARD)
-                .write.format(format)
-                .mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(SHARD)
-                .save(path)
-            )
-
-        if not path_exists(spark, path):
-            write(sharded)
-            return
         # The touched shard ids are bounded by the shard layout (buckets or days).
         touched = [r[SHARD] for r in sharded.select(SHARD).distinct().collect()]
         if not touched:
             return
-        current = _load(spark, path, sharded.schema, format).where(F.col(SHARD).isin(touched))
+        current = _load(spark, path, rows.schema, format).where(F.col(SHARD).isin(touched))
         keys = sharded.select(*table.keys)
         kept = current.join(keys, _null_safe_keys(current, keys, table.keys), "left_anti")
-        write(kept.unionByName(sharded.select(*kept.columns)))
+        _put(kept.unionByName(sharded), path, in_use, touched, format)
     finally:
         sharded.unpersist()
 
@@ -116,13 +143,15 @@ def build_incremental(
 
     ``increment`` labels this first snapshot; later merges use larger labels.
     """
-    staging = f"{root.rstrip('/')}/_staging"
+    spark, staging = silver.sparkSession, f"{root.rstrip('/')}/_staging"
     partials = gold_partials(silver, table).withColumn(APPLIED, F.lit(increment).cast("long"))
     with snapshot(partials, staging, format) as stored:
-        sharded = stored.withColumn(SHARD, table.shard(shards)).repartition(SHARD)
-        sharded.write.format(format).mode("overwrite").partitionBy(SHARD).save(state_path(root, table))
-        rows = finish(stored, table).withColumn(SHARD, table.shard(shards)).repartition(SHARD)
-        rows.write.format(format).mode("overwrite").partitionBy(SHARD).save(gold_path(root, table))
+        for rows, path in ((stored, state_path(root, table)), (finish(stored, table), gold_path(root, table))):
+            sharded = rows.withColumn(SHARD, table.shard(shards))
+            found = [r[SHARD] for r in sharded.select(SHARD).distinct().collect()]
+            # Shards of an older build go out of use in the same step.
+            before = _in_use(spark, path)["slots"]
+            _put(sharded, path, {"buckets": shards, "slots": [[s for s in before[0] if s in found], []]}, found, format)
 
 
 def merge_increment(
@@ -145,7 +174,8 @@ def merge_increment(
     spark = new_silver.sparkSession
     staging = f"{root.rstrip('/')}/_staging"
     with snapshot(gold_partials(new_silver, table), staging, format) as new:
-        schema = StructType([*new.schema, StructField(APPLIED, LongType()), StructField(SHARD, IntegerType())])
+        schema = StructType([*new.schema, StructField(APPLIED, LongType())])
+        shards = _in_use(spark, state_path(root, table), shards)["buckets"]
         stored = _load(spark, state_path(root, table), schema, format)
         latest = stored.agg(F.max(APPLIED)).first()[0]
         if latest is not None and latest > increment:

@@ -4,7 +4,9 @@ Parquet is the default and the only format exercised locally; ``delta`` (or
 any other format on the classpath) is passed straight to Spark.  Parquet has
 no transaction log, so :func:`overwrite_table` writes a replacement beside the
 target and then swaps the two folders.  Whatever step fails, the complete old
-or new table can be read afterwards.  Transactional formats write directly.
+or new table can be read afterwards.  Readers never move anything.  Only a writer
+repairs an interrupted swap, which is safe as long as a table has one writer at a
+time; :func:`exclusive_writer` sees to that.  Transactional formats write directly.
 """
 
 from __future__ import annotations
@@ -17,25 +19,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.sources.files import hadoop_path, path_exists, read_text
+from ridelake.sources.sink_log import carry_log, has_log, valid_lists
+
 # Formats whose overwrite is already atomic.
 TRANSACTIONAL_FORMATS = frozenset({"delta", "iceberg", "hudi"})
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    fs, jpath = _hadoop_path(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same call."""
-    fs, jpath = _hadoop_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     fs.delete(jpath, True)
 
 
@@ -60,10 +53,21 @@ def read_table(
 ) -> DataFrame:
     """The latest snapshot of the table at ``path``; ``columns`` fixes the column order.
 
-    A table that an interrupted overwrite left aside is put back first.
+    During a swap, or after an interrupted one, that is the old table, where it was
+    set aside.
     """
-    _restore(spark, path)
-    df = spark.read.format(format).load(path)
+    reader = spark.read.format(format)
+    aside = None if path_exists(spark, path) else _set_aside(spark, path)
+    if aside is None:
+        df = reader.load(path)
+    elif has_log(spark, aside):
+        # The log names the files by their place in the table.
+        fs, target = hadoop_path(spark, path.rstrip("/"))
+        place = fs.makeQualified(target).toUri().toString()
+        files = [aside + e["path"].removeprefix(place) for entries in valid_lists(spark, aside).values() for e in entries]
+        df = reader.option("basePath", aside).load(files)
+    else:
+        df = reader.load(aside)
     return df.select(*columns) if columns else df
 
 
@@ -87,8 +91,9 @@ def overwrite_table(
     is written beside the target, the old folder is renamed aside and the new
     one renamed into its place, whatever the number of files.  If the second
     rename fails, the old table is put back; if the process dies between the
-    two, the next read or overwrite does that.  On object stores a rename is a
-    copy, file by file: use a transactional format there.
+    two, the next writer does that.  On object stores a rename is a copy, file by
+    file: use a transactional format there.  A stream that appends to the table
+    can go on afterwards; stop it for the time of the overwrite.
     """
     if staged is None:
         staged = format not in TRANSACTIONAL_FORMATS
@@ -99,8 +104,10 @@ def overwrite_table(
     run, target = uuid.uuid4().hex[:12], path.rstrip("/")
     stage, aside = f"{target}.staging-{run}", f"{target}{_ASIDE}{run}"
     _write(df, stage, format, partition_by)
-    _restore(spark, path)
+    restore_table(spark, path)
     replaces = path_exists(spark, path)
+    if replaces and has_log(spark, target):
+        carry_log(spark, target, stage)
     if replaces:
         _rename(spark, target, aside)
     try:
@@ -118,19 +125,29 @@ _ASIDE = ".replaced-"
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
-    fs, jpath = _hadoop_path(spark, source)
-    if not fs.rename(jpath, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)):
+    fs, old = hadoop_path(spark, source)
+    _, new = hadoop_path(spark, target)
+    # A folder that exists would take the other one in.
+    if fs.exists(new) or not fs.rename(old, new):
         raise RuntimeError(f"could not move {source} to {target}")
 
 
-def _restore(spark: SparkSession, path: str) -> None:
-    """Put back the table that an overwrite moved aside before it was interrupted."""
-    fs, target = _hadoop_path(spark, path.rstrip("/"))
-    if fs.exists(target) or not fs.exists(target.getParent()):
-        return
-    aside = [s.getPath() for s in fs.listStatus(target.getParent()) if s.getPath().getName().startswith(target.getName() + _ASIDE)]
-    if aside:
-        _rename(spark, aside[0].toString(), target.toString())
+def _set_aside(spark: SparkSession, path: str) -> str | None:
+    """Where an unfinished overwrite has put the old table, if there is one."""
+    fs, target = hadoop_path(spark, path.rstrip("/"))
+    if not fs.exists(target.getParent()):
+        return None
+    names = [s.getPath() for s in fs.listStatus(target.getParent()) if s.getPath().getName().startswith(target.getName() + _ASIDE)]
+    return names[0].toString() if names else None
+
+
+def restore_table(spark: SparkSession, path: str) -> None:
+    """Put back the table that an overwrite set aside before it was interrupted.
+
+    For writers only: a swap that another writer is about to finish looks the same.
+    """
+    if not path_exists(spark, path) and (aside := _set_aside(spark, path)):
+        _rename(spark, aside, path.rstrip("/"))
 
 
 @contextmanager
@@ -160,11 +177,11 @@ def exclusive_writer(spark: SparkSession, root: str, name: str = "_writer.lock")
     the holder (application id and start time); one left behind by a writer
     that died must be removed by an operator before the next refresh.
     """
-    fs, lock = _hadoop_path(spark, f"{root.rstrip('/')}/{name}")
+    fs, lock = hadoop_path(spark, f"{root.rstrip('/')}/{name}")
     try:
         out = fs.create(lock, False)
     except Exception as error:
-        holder = _read_small(fs, lock)
+        holder = read_text(spark, lock.toString()) if fs.exists(lock) else "unknown holder"
         raise RuntimeError(f"another writer holds {root}/{name}: {holder}") from error
     stamp = f"{spark.sparkContext.applicationId} since {datetime.now(timezone.utc).isoformat()}"
     out.write(bytearray(stamp.encode("utf-8")))
@@ -173,24 +190,3 @@ def exclusive_writer(spark: SparkSession, root: str, name: str = "_writer.lock")
         yield
     finally:
         fs.delete(lock, False)
-
-
-def _read_small(fs, path) -> str:
-    try:
-        stream = fs.open(path)
-        try:
-            return _drain(stream)
-        finally:
-            stream.close()
-    except Exception:
-        return "unknown holder"
-
-
-def _drain(stream) -> str:
-    chunks = []
-    while True:
-        b = stream.read()
-        if b < 0 or len(chunks) > 512:
-            break
-        chunks.append(b)
-    return bytes(chunks).decode("utf-8", "replace")

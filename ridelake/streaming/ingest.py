@@ -13,21 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.functions.messages import decode_payload, flatten_event, parse_event
+from ridelake.functions.messages import decode_payload, event_fields
 from ridelake.functions.times import parse_times
 from ridelake.operators.cleaning import clean_rides
 from ridelake.operators.quality import quarantine_malformed
-from ridelake.schemas import BRONZE_SCHEMA, EVENT_FIELDS
-from ridelake.sources.tables import path_exists
+from ridelake.schemas import BRONZE_SCHEMA
+from ridelake.sources.tables import path_exists, restore_table
 from ridelake.sources.topic import MAX_FILE_AGE, read_landing_lines
 
-_EVENT = "event"
-
 
 def bronze_from_text(df: DataFrame, column: str = "value", strict: bool = False) -> DataFrame:
     """JSON text (one event per row) to bronze rows; works on batch and streaming frames."""
-    parsed = df.select(parse_event(F.make_valid_utf8(F.col(column))).alias(_EVENT))
-    return parse_times(flatten_event(parsed, _EVENT), strict=strict)
+    return parse_times(df.select(event_fields(F.make_valid_utf8(F.col(column)))), strict=strict)
 
 
 def bronze_from_records(
@@ -38,9 +35,7 @@ def bronze_from_records(
     With ``strict`` a present but unreadable time string fails the query
     instead of becoming NULL.
     """
-    parsed = records.select(parse_event(decode_payload("value")).alias(_EVENT), *keep)
-    flat = parsed.select(*[F.col(f"{_EVENT}.{n}").alias(n) for n in EVENT_FIELDS], *keep)
-    return parse_times(flat, strict=strict)
+    return parse_times(records.select(event_fields(decode_payload("value")), *keep), strict=strict)
 
 
 def append_stream(
@@ -63,6 +58,7 @@ def append_stream(
     later reads prune by them.
     """
     spark = df.sparkSession
+    restore_table(spark, path)
     if not path_exists(spark, f"{checkpoint.rstrip('/')}/offsets") and path_exists(
         spark, f"{path.rstrip('/')}/_spark_metadata"
     ):
