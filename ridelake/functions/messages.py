@@ -24,6 +24,10 @@ PAYLOAD_NULL = "null"
 PAYLOAD_EMPTY = "empty"
 PAYLOAD_MALFORMED = "malformed"
 
+# A whole JSON string, and what marks it: a letter after its opening quote.
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+)"'
+_STRING_MARK = "s"
+
 # A double field the JSON writer emitted as a quoted non-finite value; the
 # leading brace or comma rules out text inside a string, where quotes are escaped.
 _QUOTED_NON_FINITE = r'([{,])("(?:distance_km|price)"):"(NaN|Infinity|-Infinity)"'
@@ -41,7 +45,7 @@ def decode_payload(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def _read_object(text: Column, schema: T.StructType, take: Callable[[Column], Column]) -> Column:
+def _read_object(text: Column, schema: T.DataType, take: Callable[[Column], Column]) -> Column:
     """``take`` of the one JSON object that ``text`` holds, or NULL if it holds anything else.
 
     The parser ignores what follows a complete value, so the text is read as the
@@ -111,6 +115,36 @@ def is_json_object(text: Column | str) -> Column:
     return F.when(text.isNotNull(), F.coalesce(found, F.lit(False)))
 
 
+def typed_members(text: Column | str) -> Column:
+    """The members of a JSON object as an array of ``field_name`` and ``json_type``; NULL for other text.
+
+    Types are string, number (NaN and infinities included), boolean, object, array and
+    null.  Of members with the same name, the last one counts.
+    """
+    # Read as text, "1" and 1 would look alike; every string in the object is marked first.
+    marked = F.regexp_replace(_col(text), _JSON_STRING, f'"{_STRING_MARK}$1"')
+    kind = lambda value: (
+        F.when(value.isNull(), "null")
+        .when(F.startswith(value, F.lit(_STRING_MARK)), "string")
+        .when(value.isin("true", "false"), "boolean")
+        .when(F.startswith(value, F.lit("{")), "object")
+        .when(F.startswith(value, F.lit("[")), "array")
+        .otherwise("number")
+    )
+    member = lambda entry: F.struct(
+        F.substring(entry["key"], F.lit(2), F.length(entry["key"])).alias("field_name"), kind(entry["value"]).alias("json_type")
+    )
+
+    def last_ones(entries: Column) -> Column:
+        names = F.transform(entries, lambda e: e["key"])
+        later = lambda e, i: F.array_position(F.reverse(names), e["key"]) == F.size(names) - i
+        repeats = F.size(F.array_distinct(names)) < F.size(names)
+        return F.when(repeats, F.filter(entries, later)).otherwise(entries)
+
+    take = lambda members: F.when(members.isNotNull(), F.transform(last_ones(F.map_entries(members)), member))
+    return _read_object(marked, T.MapType(T.StringType(), T.StringType()), take)
+
+
 def payload_problem(value: Column | str) -> Column:
     """Why a payload yields no event: 'null', 'empty', 'malformed', or NULL if it is fine."""
     raw = _col(value)

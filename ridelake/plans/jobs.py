@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.messages import decode_payload, parse_event
-from ridelake.operators import cleaning, gold, inspection, quality, usage
+from ridelake.operators import cleaning, drift, gold, inspection, quality, usage
 from ridelake.operators.cleaning import bronze_from_events, clean_rides
+from ridelake.plans.erasure import busiest_passenger, erase_passenger
 from ridelake.plans.refresh import (
     land_events,
     refresh_report,
@@ -128,6 +129,15 @@ def refresh_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_report(refresh_tables(spark, root))
 
 
+def erase_passenger_job(spark: SparkSession, source_dir: str, passenger_id: str | None = None) -> DataFrame:
+    """Land and refresh the tables, then erase a passenger (the busiest one unless named) from all of them."""
+    root = work_root(spark, "erase_passenger")
+    events = _events(spark, source_dir)
+    land_events(events, root)
+    refresh_tables(spark, root)
+    return erase_passenger(spark, root, passenger_id or busiest_passenger(events) or "")
+
+
 # --- inspection -------------------------------------------------------------
 
 
@@ -217,6 +227,11 @@ def late_arrivals_by_hour_job(spark: SparkSession, source_dir: str) -> DataFrame
     return quality.late_arrivals_by_hour(bronze)
 
 
+def payload_schema_drift_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields and JSON types that the topic's payloads hold."""
+    return drift.payload_schema_drift(_records(spark, source_dir))
+
+
 # --- landed events ----------------------------------------------------------
 
 

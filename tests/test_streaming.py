@@ -169,6 +169,27 @@ def test_a_merge_interrupted_after_the_state_write_can_be_rerun(spark, scratch,
     assert rows_of(got) == rows_of(gold(clean_rides(bronze_from_records(odd_records)), table).collect())
 
 
+def test_a_merge_that_fails_while_shards_change_loses_no_group(spark, scratch, odd_records, monkeypatch):
+    from ridelake.plans import upsert
+
+    day = F.dayofmonth("timestamp")
+    early = clean_rides(bronze_from_records(odd_records.where(day < 15)))
+    build_incremental(early, scratch, DRIVER_STATS, 0, shards=8)
+
+    def fail(*_):
+        raise OSError("made up for the test: the job dies with all shards written")
+
+    late = clean_rides(bronze_from_records(odd_records.where(day >= 15)))
+    monkeypatch.setattr(upsert, "replace_text", fail)
+    with pytest.raises(OSError):
+        merge_increment(late, scratch, DRIVER_STATS, 1)
+    monkeypatch.undo()
+    stored = lambda: rows_of(read_gold(spark, gold_path(scratch, DRIVER_STATS), DRIVER_STATS).collect())
+    assert stored() == rows_of(gold(early, DRIVER_STATS).collect())
+    merge_increment(late, scratch, DRIVER_STATS, 1)
+    assert stored() == rows_of(gold(clean_rides(bronze_from_records(odd_records)), DRIVER_STATS).collect())
+
+
 def test_refresh_after_part_of_the_stream_and_after_all_of_it(spark, scratch):
     from ridelake.plans.refresh import refresh_tables, table_path
 
