@@ -25,6 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.columns import unused
 from ridelake.llm.words import text_slices
 
 #: How byte-level vocabularies cut a text into words (the published pattern).
@@ -199,11 +200,12 @@ def encode(docs: DataFrame, definition: str, text: str = "text", to: str = "toke
     empty and gives no ids.  No special tokens are added.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
+    source = unused(docs, f"{to}_text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            column = batch.column(batch.schema.get_field_index("_text"))
+            column = batch.column(batch.schema.get_field_index(source))
             for start in text_slices(column, 4 << 20):
                 rows = range(start.first, start.first + len(start))
                 found = [encoder.encode(column[r].as_py() or "") for r in rows]
@@ -212,11 +214,11 @@ def encode(docs: DataFrame, definition: str, text: str = "text", to: str = "toke
                 )
                 part = batch.slice(start.first, len(start))
                 part = _replace(part, to, ids)
-                yield _replace(part, "_text", pa.nulls(len(part), pa.string()))
+                yield _replace(part, source, pa.nulls(len(part), pa.string()))
 
     others = [c for c in docs.columns if c not in (text, to)]
-    rows = docs.select(*others, F.col(text).alias("_text"), F.lit(None).cast("array<int>").alias(to))
-    return rows.mapInArrow(run, rows.schema).drop("_text")
+    rows = docs.select(*others, F.col(text).alias(source), F.lit(None).cast("array<int>").alias(to))
+    return rows.mapInArrow(run, rows.schema).drop(source)
 
 
 def decode(tokens: DataFrame, definition: str, ids: str = "token_ids", to: str = "text") -> DataFrame:

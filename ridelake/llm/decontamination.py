@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.columns import unused
 from ridelake.llm.words import ALPHANUMERIC, Texts, shingle_hashes, split_words, text_slices
 
 WINDOW_WORDS = 13
@@ -241,10 +242,11 @@ def drop_contaminated(
 
     Rows are told apart by id and text, so ids may be missing or repeated.
     """
+    found = unused(docs, "found")
     row = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text"))
     marked = mark_quotes(docs.select(row.alias("id"), F.col(text).alias("text")), benchmark, "id", "text")
-    dropped = marked.where(is_contaminated()).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, row.eqNullSafe(F.col("_dropped")), "left_anti")
+    dropped = marked.where(is_contaminated()).select(F.col("doc_id").alias(found))
+    return docs.join(dropped, row.eqNullSafe(F.col(found)), "left_anti")
 
 
 def decontamination_report(spark: SparkSession, folder: str) -> DataFrame:

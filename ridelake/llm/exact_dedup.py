@@ -11,9 +11,11 @@ Everything runs as DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelake.llm.columns import unused
+
 SALTS = 16
 #: Shares that the ids of one text are dealt into; at most 63, the bits of a mask.
 SHARES = 32
@@ -97,16 +99,28 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
 
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns.
+    """The rows of ``docs`` that stay, one per group of equal texts, with all their columns.
 
     Rows are told apart by id and text, so a copy does not take another text of
-    the same (or no) id along.
+    the same (or no) id along.  Of rows that repeat an id together with its text,
+    the one with the longest text stays, and of equal ones any.
     """
-    dropped = duplicate_groups(docs, id_column, text).where(~F.col("kept"))
-    dropped = dropped.select(F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_digest"))
-    digest = F.sha2(_without_space(F.coalesce(F.col(text), F.lit(""))), 256)
-    same = F.col(id_column).eqNullSafe(F.col("_dropped")) & (digest == F.col("_digest"))
-    return docs.join(dropped, same, "left_anti")
+    digest, of, known, kept = (unused(docs, name) for name in ("digest", "of", "known", "kept"))
+    groups = duplicate_groups(docs, id_column, text).select(
+        F.col("doc_id").alias(of), F.col("text_sha256").alias(known), F.col("kept").alias(kept)
+    ).checkpoint()
+    rows = docs.withColumn(digest, F.sha2(_without_space(F.coalesce(F.col(text), F.lit(""))), 256))
+    same = F.col(id_column).eqNullSafe(F.col(of)) & (F.col(digest) == F.col(known))
+    left = rows.join(groups.where(~F.col(kept)), same, "left_anti")
+    counts = groups.where(F.col(kept)).groupBy(of, known).agg(F.count(F.lit(1)).alias(kept))
+    repeated = counts.where(F.col(kept) > 1).checkpoint()
+    if not repeated.isEmpty():
+        # Spark drops the later ones where they are read, however many there are.
+        place = unused(rows, "place")
+        copies = Window.partitionBy(id_column, digest).orderBy(F.length(text).desc_nulls_last())
+        once = left.join(repeated, same, "left_semi").withColumn(place, F.row_number().over(copies)).where(F.col(place) == 1)
+        left = left.join(repeated, same, "left_anti").unionByName(once.drop(place))
+    return left.drop(digest)
 
 
 def exact_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

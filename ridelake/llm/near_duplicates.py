@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.columns import unused
 from ridelake.llm.components import connected_components
 from ridelake.llm.shards import partition_keys
 from ridelake.llm.words import mix, powers, shingle_set, split_words, text_slices
@@ -47,6 +48,8 @@ BAND = 1.5
 COMMON_SHARE = 1e-3
 #: Shingles whose signatures one task sorts at a time.
 SHINGLES_PER_TASK = 2_000_000
+#: Members of buckets that one task handles.  Every task leaves files for each exchange.
+MEMBERS_PER_TASK = 20_000
 
 _NONE = np.zeros(0, np.uint64)
 # A signature within its shard, and the place of its set in the shard's list of
@@ -125,7 +128,7 @@ class _Frequent:
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document with its set's size and id; at the end the task's frequent shingles."""
     frequent = _Frequent(COMMON_SHARE / 2)
-    names = ["doc_id", "n_shingles", "set_id", "sketch", "shingle", "documents"]
+    names = ["doc_id", "text_hash", "n_shingles", "set_id", "sketch", "shingle", "documents"]
     for batch in batches:
         sizes, ids, sketches = [], [], []
         for _, shingles in _document_sets(batch.column("text")):
@@ -137,6 +140,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
+                batch.column("text_hash"),
                 pa.array(sizes, pa.int64()),
                 pa.array(ids, pa.int64()),
                 pa.array(sketches, pa.binary()),
@@ -152,6 +156,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             none,
             none,
             none,
+            none,
             none.cast(pa.string()).cast(pa.binary()),
             pa.array(frequent.keys.view(np.int64)),
             pa.array(frequent.counts),
@@ -387,15 +392,15 @@ def _shingle_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) and whether their sets are similar enough, compared exactly."""
+def _compared(pairs: DataFrame, sets: DataFrame, tasks: int) -> DataFrame:
+    """The pairs (a, b) and whether their sets are similar enough, compared exactly, in so many tasks at most."""
     similar, whole = SIMILAR
     left = sets.select(F.col("member").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("member").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
     either = F.size("of_a") + F.size("of_b") - both
-    joined = pairs.join(left, "a").join(right, "b")
-    return joined.select("a", "b", (whole * both >= similar * either).alias("linked"))
+    joined = pairs.join(left, "a").coalesce(tasks).join(right, "b")
+    return joined.select("a", "b", (whole * both >= similar * either).alias("linked")).coalesce(tasks)
 
 
 def _by_bucket(rows: DataFrame) -> DataFrame:
@@ -403,7 +408,7 @@ def _by_bucket(rows: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: id, ``n_shingles`` and ``component_id``.
+    """Per document: id, ``n_shingles``, ``component_id``, and ``text_hash``, the xxhash64 of the text.
 
     A document's set holds its distinct shingles of five words (runs of
     anything but white space, A-Z lower-cased); a shorter text is one shingle.
@@ -413,10 +418,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     numbers.  Rows that repeat an id are compared each by its own text.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    profiled = rows.mapInArrow(
-        _profile, "doc_id long, n_shingles long, set_id long, sketch binary, shingle long, documents long"
+    profiled = rows.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+        _profile, "doc_id long, text_hash long, n_shingles long, set_id long, sketch binary, shingle long, documents long"
     ).checkpoint()
-    profiles = profiled.where("n_shingles IS NOT NULL").select("doc_id", "n_shingles", "set_id")
+    profiles = profiled.where("n_shingles IS NOT NULL").select("doc_id", "text_hash", "n_shingles", "set_id")
     total, shingles = profiles.agg(F.count(F.lit(1)), F.sum("n_shingles")).first()
     # At most (mean set size / COMMON_SHARE) shingles are that frequent.
     frequent = (
@@ -448,44 +453,51 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
         F.col("set_id").alias("member"), "n_shingles", "sketch"
     )
     buckets = buckets.checkpoint()
+    few = buckets.count() // MEMBERS_PER_TASK + 1
+    buckets = buckets.coalesce(few)
     sketches = (
-        buckets.select("member").distinct().join(sketches, "member").dropDuplicates(["member"]).checkpoint()
+        buckets.select("member").distinct().coalesce(few).join(sketches, "member").coalesce(few)
+        .dropDuplicates(["member"]).coalesce(few).checkpoint()
     )
     buckets = (
-        _by_bucket(buckets.join(sketches, "member"))
+        _by_bucket(buckets.join(sketches, "member").coalesce(few))
         .mapInArrow(_plausible, "bucket long, pivot long, member long")
+        .coalesce(few)
         .checkpoint()
     )
-    members = buckets.select("member").distinct()
+    members = buckets.select("member").distinct().coalesce(few)
     readers = groups.join(members, groups["set_id"] == members["member"]).select("member", "first_id")
     sets = (
         rows.where("doc_id IS NOT NULL")
         .join(readers, F.col("doc_id") == F.col("first_id"))
         .select("member", "text")
         .mapInArrow(_shingle_arrays, "member long, shingles array<long>")
+        .coalesce(few)
         .checkpoint()
     )
     stars = buckets.where("pivot != member").select(F.col("pivot").alias("a"), F.col("member").alias("b"))
-    compared = _compared(stars.distinct(), sets).checkpoint()
+    compared = _compared(stars.distinct().coalesce(few), sets, few).checkpoint()
     tries: int | None = 4
     labels = connected_components(compared.where("linked"), "a", "b")
     while True:
         failed = compared.where("NOT linked").select("a", "b")
-        failed = failed.union(failed.select("b", "a")).groupBy("a").agg(F.collect_set("b").alias("failed"))
+        failed = failed.union(failed.select("b", "a")).groupBy("a").agg(F.collect_set("b").alias("failed")).coalesce(few)
         sides = buckets.join(labels, buckets["member"] == labels["node"], "left").select(
             "bucket", "member", F.coalesce("component", "member").alias("component")
-        )
+        ).coalesce(few)
         mixed = sides.groupBy("bucket").agg(
             F.min("component").alias("low"), F.max("component").alias("high")
         )
         rest = (
             sides.join(mixed.where("low != high").select("bucket"), "bucket")
+            .coalesce(few)
             .join(sketches, "member")
             .join(failed, F.col("member") == F.col("a"), "left")
             .drop("a")
+            .coalesce(few)
         )
         untested = _by_bucket(rest).mapInArrow(lambda rows, n=tries: _untested(rows, n), "a long, b long")
-        more = _compared(untested.distinct(), sets).checkpoint()
+        more = _compared(untested.coalesce(few).distinct().coalesce(few), sets, few).checkpoint()
         linked, pairs = more.agg(F.count_if("linked"), F.count("linked")).first()
         compared = compared.union(more)
         if linked:
@@ -501,15 +513,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     components = named.join(smallest, "component").select("set_id", "component_id")
     return profiles.join(components, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"
     )
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the near duplicates of a document with a smaller id."""
+    """``docs`` without the near duplicates of a document with a smaller id.
+
+    Rows are told apart by id and text, so a near duplicate does not take another
+    text of its id along.  Documents without an id stay.
+    """
+    of, hashed = unused(docs, "of"), unused(docs, "hashed")
     found = near_duplicates(docs, id_column, text).where("doc_id != component_id")
-    dropped = found.select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(id_column) == F.col("_dropped"), "left_anti")
+    dropped = found.select(F.col("doc_id").alias(of), F.col("text_hash").alias(hashed))
+    same = F.col(id_column).eqNullSafe(F.col(of)) & (F.xxhash64(text) == F.col(hashed))
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

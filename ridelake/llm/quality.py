@@ -6,7 +6,9 @@ weight is the mean logarithm of how much more likely its n-grams are under the
 target, and a share for its words.  Only n-grams and words that clearly speak
 against the target count, so that a few bad passages are not made up for by a long
 ordinary text.  N-grams tell junk from prose; words tell the few toxic ones of a
-text that is ordinary otherwise, in rarer languages too.  The documents with the
+text that is ordinary otherwise, in rarer languages too.  Noise has n-grams that neither
+model knows, so a text with more unknown ones than any labelled good text pays for the
+excess, and a text without words weighs least of all.  The documents with the
 largest weight plus Gumbel noise are kept, a sample without replacement.  How
 many are kept follows from the labels: as many as weigh at least as much as the
 cut that best tells good from bad ones.
@@ -21,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.columns import unused
 from ridelake.llm.words import ALPHANUMERIC, LOWER, mix, powers, split_words, text_slices
 
 NGRAM = 6
@@ -39,6 +42,10 @@ WORD_SHARE = 0.06
 MAX_LABELLED = 10_000
 #: Size of the noise in units of the weight.
 TEMPERATURE = 0.001
+#: What a text pays for n-grams that no good text has, beyond the usual share of them.
+NOVELTY = 10.0
+#: Weight of a text without words.
+WORDLESS = -100.0
 
 
 def _features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -68,8 +75,11 @@ def _against(raw: np.ndarray, target: np.ndarray, smoothing: float, limit: float
     return np.where(ratio < limit, ratio, 0)
 
 
-def _model(docs: DataFrame) -> np.ndarray:
-    """Log ratio per bucket of the target model to the raw model; ``docs`` has text and good."""
+def _model(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log ratio per bucket of the target model to the raw model, and which n-grams the target lacks.
+
+    ``docs`` has text and good.
+    """
     pieces, size = 64, BUCKETS + WORD_BUCKETS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +109,9 @@ def _model(docs: DataFrame) -> np.ndarray:
     raw, target = counts.reshape(2, -1)
     grams = _against(raw[:BUCKETS], target[:BUCKETS], SMOOTHING, AGAINST)
     grams[0] = 0
-    return np.concatenate([grams, _against(raw[BUCKETS:], target[BUCKETS:], WORD_SMOOTHING, WORD_AGAINST)])
+    new = target[:BUCKETS] == 0
+    new[0] = False
+    return np.concatenate([grams, _against(raw[BUCKETS:], target[BUCKETS:], WORD_SMOOTHING, WORD_AGAINST)]), new
 
 
 def _pieces(numbers, counts) -> pa.RecordBatch:
@@ -118,6 +130,11 @@ def _best_cut(weights: np.ndarray, good: np.ndarray) -> float:
     return float(edges[at])
 
 
+def _usual_novelty(novel: np.ndarray, good: np.ndarray) -> float:
+    """The largest share of new n-grams in labelled good documents, with a tenth to spare."""
+    return float(1.1 * novel[good].max()) if good.any() else np.inf
+
+
 def weigh(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
     """(doc_id, weight) of every document, and the cut between good and bad ones."""
     sample = (
@@ -136,31 +153,37 @@ def weigh(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
     )
     known = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_labelled"), "left").drop("_labelled")
     learned = known.select("text", (F.col("good") & ~F.col("for_cut")).alias("good"))
-    ratio = docs.sparkSession.sparkContext.broadcast(_model(learned))
+    model = docs.sparkSession.sparkContext.broadcast(_model(learned))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratio, new = model.value
         for batch in batches:
-            weights = np.zeros(len(batch))
+            weights, novel = np.zeros(len(batch)), np.zeros(len(batch))
             for first, grams, gram_bounds, words, word_bounds in _features(batch.column("text")):
                 of_grams, of_words = (
-                    np.diff(np.concatenate([[0.0], np.cumsum(ratio.value[buckets])])[bounds])
+                    np.diff(np.concatenate([[0.0], np.cumsum(ratio[buckets])])[bounds])
                     for buckets, bounds in ((grams, gram_bounds), (words, word_bounds))
                 )
-                weights[first : first + len(of_grams)] = of_grams / (
-                    np.diff(gram_bounds) + 100
-                ) + WORD_SHARE * of_words / np.sqrt(np.diff(word_bounds) + 100)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("good"), pa.array(weights)], ["doc_id", "good", "weight"]
-            )
+                own, size, count = slice(first, first + len(of_grams)), np.diff(gram_bounds) + 100, np.diff(word_bounds)
+                weights[own] = of_grams / size + WORD_SHARE * of_words / np.sqrt(count + 100)
+                weights[own][count == 0] = WORDLESS
+                novel[own] = np.diff(np.concatenate([[0], np.cumsum(new[grams])])[gram_bounds]) / size
+            columns = [batch.column("doc_id"), batch.column("good"), pa.array(weights), pa.array(novel)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "good", "weight", "novel"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     good = F.when(F.col("for_cut"), F.col("good")).alias("good")
     scored = known.select("doc_id", "text", good).mapInArrow(
-        score, f"doc_id {kind}, good boolean, weight double"
+        score, f"doc_id {kind}, good boolean, weight double, novel double"
     ).checkpoint()
-    labelled = scored.where("good IS NOT NULL").select("weight", "good").limit(2 * MAX_LABELLED).collect()
-    cut = _best_cut(*map(np.array, zip(*labelled))) if labelled else -np.inf
-    return scored.select("doc_id", "weight"), cut
+    labelled = scored.where("good IS NOT NULL").select("weight", "good", "novel").limit(2 * MAX_LABELLED).collect()
+    if not labelled:
+        return scored.select("doc_id", "weight"), -np.inf
+    weights, good, novel = map(np.array, zip(*labelled))
+    usual = _usual_novelty(novel, good)
+    cut = _best_cut(weights - NOVELTY * np.maximum(novel - usual, 0), good)
+    excess = F.greatest(F.col("novel") - F.lit(usual), F.lit(0.0))
+    return scored.select("doc_id", (F.col("weight") - NOVELTY * excess).alias("weight")), cut
 
 
 def _largest(scored: DataFrame, count: int) -> DataFrame:
@@ -194,7 +217,8 @@ def select_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` has doc_id, quality and toxic (1 or 0); at most MAX_LABELLED rows
     of it are used, chosen by a hash of the id.  Good documents have quality 1 and
-    aren't toxic.  Empty and NULL texts weigh 0.  Without labels all are kept.
+    aren't toxic.  Texts without words (NULL included) weigh least.  Without labels
+    all documents are kept.
     """
     scored, cut = weigh(docs.select("doc_id", "text"), labels)
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
@@ -205,8 +229,9 @@ def select_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose documents are sampled, with all their columns."""
-    chosen = select_quality(docs, labels).select(F.col("doc_id").alias("_chosen")).distinct()
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_chosen")), "left_semi")
+    chosen = unused(docs, "chosen")
+    sampled = select_quality(docs, labels).select(F.col("doc_id").alias(chosen)).distinct()
+    return docs.join(sampled, F.col("doc_id").eqNullSafe(F.col(chosen)), "left_semi")
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
