@@ -32,6 +32,9 @@ DISCLOSURE = 0.5
 #: ... in at least so many different texts.
 LEAST_TEXTS = 3
 
+#: So many text hashes (8 bytes each) are sent to every task at most; more are joined by exchange.
+MOST_SENT = 1_000_000
+
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A match begins where a run of digits begins; looking behind avoids trying every digit.
@@ -198,9 +201,15 @@ def _found(rows: DataFrame) -> DataFrame:
         together.join(revealing.select("entity", "term"), ["entity", "term"])
         .groupBy("text_key")
         .agg(F.collect_set("term").alias("terms"))
+        .checkpoint()
+    )
+    keys = terms.select("text_key")
+    # Few texts have such terms; the others need not travel.
+    chosen = rows.select("text_key", "text").join(
+        F.broadcast(keys) if keys.count() <= MOST_SENT else keys, "text_key", "left_semi"
     )
     marked = (
-        rows.select("text_key", "text").join(terms, "text_key")
+        chosen.join(terms, "text_key")
         .mapInArrow(_mark, f"text_key long, terms {spans}")
         .dropDuplicates(["text_key"])
     )
