@@ -9,11 +9,13 @@ folder of the session's checkpoint storage, and returns the result.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.messages import decode_payload, parse_event
-from ridelake.operators import cleaning, drift, gold, inspection, quality, usage
+from ridelake.operators import cleaning, drift, fleet, gold, inspection, quality, usage, validation
 from ridelake.operators.cleaning import bronze_from_events, clean_rides
 from ridelake.plans.erasure import busiest_passenger, erase_passenger
 from ridelake.plans.refresh import (
@@ -265,6 +267,35 @@ def passenger_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return usage.passenger_retention(_silver(spark, source_dir))
 
 
+def validate_rides_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write accepted and rejected rides to a table each; return both with their problems."""
+    root = work_root(spark, "validate_rides")
+    validated = validation.ride_problems(_events(spark, source_dir))
+    good = _write_and_read(validation.accepted(validated), f"{root}/accepted/rides")
+    bad = _write_and_read(validation.rejected(validated), f"{root}/quarantine/rides")
+    return good.withColumn(validation.PROBLEMS, F.lit("")).unionByName(bad)
+
+
+def fleet_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most rides and drivers under way at once, per hour."""
+    return fleet.fleet_load(_silver(spark, source_dir))
+
+
+def unusual_fares_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rides priced far from what others of their length cost."""
+    return fleet.unusual_fares(_silver(spark, source_dir))
+
+
+def demand_forecast_job(
+    spark: SparkSession,
+    source_dir: str,
+    start: datetime = datetime(2025, 3, 3, tzinfo=timezone.utc),
+    until: datetime = datetime(2025, 3, 24, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Expected and actual rides per hour of the week that follows the history."""
+    return fleet.demand_forecast(_silver(spark, source_dir), start, until)
+
+
 # --- DuckDB statements of the same results, used as independent checks. ----
 
 

@@ -60,15 +60,28 @@ def _entry(status, uri: str) -> dict:
     }
 
 
+def _inside(fs, folder, path) -> str:
+    """Where ``path`` lies in ``folder``; both may be written with or without their file system."""
+    return fs.makeQualified(path).toUri().getPath().removeprefix(fs.makeQualified(folder).toUri().getPath())
+
+
+def listed_files(spark: SparkSession, folder: str, table: str) -> list[str]:
+    """The files that the log in ``folder`` names by their place in ``table``, as they lie in ``folder``."""
+    fs, target = hadoop_path(spark, table)
+    entries = [e for entries in valid_lists(spark, folder).values() for e in entries]
+    return [folder + _inside(fs, target, hadoop_path(spark, _plain(spark, e["path"]))[1]) for e in entries]
+
+
 def carry_log(spark: SparkSession, old: str, new: str) -> None:
     """Give the folder ``new``, which is about to take the place of ``old``, a log of its own files.
 
     The stream that appends to ``old`` then goes on after the exchange.
     """
-    fs, target = hadoop_path(spark, old)
-    _, staged = hadoop_path(spark, new)
-    before, after = fs.makeQualified(staged).toUri().toString(), fs.makeQualified(target).toUri().toString()
-    entries = [_entry(s, after + s.getPath().toUri().toString().removeprefix(before)) for s in data_files(spark, new)]
+    fs, staged = hadoop_path(spark, new)
+    entries = []
+    for status in data_files(spark, new):
+        _, place = hadoop_path(spark, old + _inside(fs, staged, status.getPath()))
+        entries.append(_entry(status, fs.makeQualified(place).toUri().toString()))
     for name in valid_lists(spark, old):
         _replace_list(spark, new, name, entries)
         entries = []

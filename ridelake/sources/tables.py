@@ -20,7 +20,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.sources.files import hadoop_path, path_exists, read_text
-from ridelake.sources.sink_log import carry_log, has_log, valid_lists
+from ridelake.sources.sink_log import carry_log, has_log, listed_files
 
 # Formats whose overwrite is already atomic.
 TRANSACTIONAL_FORMATS = frozenset({"delta", "iceberg", "hudi"})
@@ -61,11 +61,7 @@ def read_table(
     if aside is None:
         df = reader.load(path)
     elif has_log(spark, aside):
-        # The log names the files by their place in the table.
-        fs, target = hadoop_path(spark, path.rstrip("/"))
-        place = fs.makeQualified(target).toUri().toString()
-        files = [aside + e["path"].removeprefix(place) for entries in valid_lists(spark, aside).values() for e in entries]
-        df = reader.option("basePath", aside).load(files)
+        df = reader.option("basePath", aside).load(listed_files(spark, aside, path.rstrip("/")))
     else:
         df = reader.load(aside)
     return df.select(*columns) if columns else df

@@ -34,9 +34,9 @@ class Feed:
         return len(read_table(self.spark, self.path).inputFiles())
 
 
-@pytest.fixture()
-def feed(spark, scratch):
-    return Feed(spark, scratch)
+@pytest.fixture(params=["", "file:"])
+def feed(spark, scratch, request):
+    return Feed(spark, request.param + scratch)
 
 
 def test_compacted_tables_keep_their_rows_and_their_stream(feed, spark):
