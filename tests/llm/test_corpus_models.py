@@ -14,7 +14,7 @@ from ridelake.llm import language_id
 from ridelake.llm.language_id import identify_held_out
 from ridelake.llm.language_model import PRIOR, score_texts
 from ridelake.llm.quality import keep_quality
-from ridelake.llm.repeated_passages import repeated_passages
+from ridelake.llm.repeated_passages import PASSAGE_WORDS, repeated_passages
 
 
 def texts_of(rng, letters, count, size):
@@ -81,6 +81,69 @@ def test_common_phrases_in_a_new_order_are_no_repeat(spark):
     assert repeated_passages(docs).count() == 0
 
 
+def repeated_by_brute_force(texts, size):
+    """Per id: spans of words that stand in ``size`` words which another text has too, and the text without later ones."""
+    words = {i: list(re.finditer(r"[^\x20\x09-\x0D]+", t)) for i, t in texts.items()}
+    windows = {i: [tuple(w.group() for w in ws[k : k + size]) for k in range(len(ws) - size + 1)] for i, ws in words.items()}
+    holders = {}
+    for i, found in windows.items():
+        for window in found:
+            holders.setdefault(window, set()).add(i)
+    out = {}
+    for i, found in windows.items():
+        shared, later = set(), set()
+        for k, window in enumerate(found):
+            if len(holders[window]) > 1:
+                shared |= set(range(k, k + size))
+                later |= set(range(k, k + size)) if min(holders[window]) < i else set()
+        spans, cut = ([(words[i][k].start(), words[i][last_of(k, marked)].end()) for k in sorted(marked) if k - 1 not in marked] for marked in (shared, later))
+        if spans:
+            out[i] = spans, "".join(c for at, c in enumerate(texts[i]) if not any(a <= at < b for a, b in cut))
+    return out
+
+
+def last_of(k, marked):
+    while k + 1 in marked:
+        k += 1
+    return k
+
+
+def test_repeated_passages_are_exact_to_the_word(spark):
+    rng = random.Random(13)
+    words = lambda n: "".join("".join(rng.choices("abcdeé", k=rng.randint(2, 8))) + rng.choice(["  ", " ", "\n"]) for _ in range(n))
+    passages = [words(n) for n in (PASSAGE_WORDS - 1, 40, 51, 60, 300)]
+    texts = {i: words(rng.randint(1, 150)) + "".join(rng.choice([*passages, words(30)]) + words(rng.randint(0, 9)) for _ in range(i % 4)) for i in range(120)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = {r["doc_id"]: ([tuple(s) for s in r["spans"]], r["text"]) for r in repeated_passages(docs).collect()}
+    assert found == repeated_by_brute_force(texts, PASSAGE_WORDS)
+
+
+def test_repeats_without_white_space(spark):
+    # Made up like encoded data: no white space at all.
+    rng = random.Random(14)
+    letters = lambda n: "".join(rng.choices("abcdefghABCDEFGH0123456789+/", k=n))
+    passage = letters(3000)
+    rows = [(1, letters(900) + passage + letters(70)), (2, letters(40) + passage), (3, letters(4000)), (4, " " * 5000), (5, " " * 5000)]
+    found = {r["doc_id"]: r for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sorted(found) == [1, 2] and found[1]["removed"] == 0 and found[2]["removed"] > 2800
+    nothing = spark.createDataFrame([], "doc_id long, text string")
+    assert repeated_passages(nothing).count() == 0
+
+
+def test_common_phrases_of_words_in_a_new_order_are_no_repeat(spark):
+    rng = random.Random(15)
+    phrases = [" ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(9)) for _ in range(8)]
+    orders = [(a, b, c) for a in range(8) for b in range(8) for c in range(8) if len({a, b, c}) == 3]
+    seen, texts = set(), []
+    for order in rng.sample(orders, len(orders)):  # two phrases side by side have 18 words
+        near = {(order[0], order[1]), (order[1], order[2])}
+        if len(texts) < 15 and not near & seen:
+            seen |= near
+            texts.append(" ".join(phrases[k] for k in order))
+    assert len(texts) == 15
+    assert repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count() == 0
+
+
 def test_quality_keeps_good_texts(spark):
     rng = random.Random(8)
     vocabularies = texts_of(rng, "abcde", 1, 1)[0], texts_of(rng, "vwxyz", 1, 1)[0]
