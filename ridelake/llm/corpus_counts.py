@@ -169,13 +169,19 @@ def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def with_answers(packs: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each pack's rows together with the answers to it."""
+    """Each pack's rows together with the answers to it.
+
+    There is a task for every pack on average, so tasks stay small however large the
+    corpus is, and answers are never broadcast.
+    """
+    tasks = max(packs.count(), 1)
     own = (
         answers.where("pack IS NOT NULL")
+        .repartition(tasks, "pack")
         .groupBy("pack")
         .agg(F.collect_list(F.struct("keys", "place", "distinct", "counts", "owners")).alias("answers"))
     )
-    return packs.join(own, "pack", "left").select("rows", "answers")
+    return packs.repartition(tasks, "pack").hint("merge").join(own, "pack", "left").select("rows", "answers")
 
 
 def read_answers(answers: pa.Scalar, group: int) -> tuple[np.ndarray, np.ndarray]:
