@@ -24,6 +24,8 @@ WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 #: Items whose windows are looked up in one pass over the documents.
 ITEMS_PER_BLOCK = 200_000
+#: Characters after which a block ends, so that its windows take about 100 MB at most.
+BLOCK_CHARACTERS = 4 << 20
 
 
 class WindowIndex:
@@ -98,20 +100,26 @@ class WindowIndex:
 
 def _window_shingles(rows: np.ndarray, size: int) -> np.ndarray:
     """Shingles of windows given as a matrix of word hashes, one row per window."""
-    return np.apply_along_axis(shingle_hashes, 1, rows, size)
+    count = rows.shape[1] - size + 1
+    # One long sequence has the shingles of all rows; those across two rows are left out.
+    found = np.append(shingle_hashes(rows.ravel(), size), np.zeros(size - 1, np.uint64))
+    return found.reshape(rows.shape)[:, :count]
 
 
 def _item_blocks(benchmark: DataFrame, size: int) -> Iterator[tuple[pa.Table, bool]]:
     """The benchmark in blocks of at most ``size`` items, and whether a block is the last.
 
-    Blocks are fetched one after another; an empty benchmark is one empty block.
+    A block also ends once its texts reach BLOCK_CHARACTERS.  Blocks are fetched
+    one after another; an empty benchmark is one empty block.
     """
     rows: list = []
+    characters = 0
     for row in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        if len(rows) == size:
+        if len(rows) == size or characters >= BLOCK_CHARACTERS:
             yield _item_table(rows), False
-            rows = []
+            rows, characters = [], 0
         rows.append(row)
+        characters += len(row["text"] or "")
     yield _item_table(rows), True
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from ridelake.llm import decontamination
 from ridelake.llm.decontamination import drop_contaminated, mark_quotes
 
 
@@ -46,6 +47,20 @@ def test_marks_equal_a_plain_search(spark):
         assert {r[0]: tuple(r[1:]) for r in found} == expected(docs, items)
 
 
+def test_long_items_are_looked_up_in_several_blocks(spark, monkeypatch):
+    rng = random.Random(21)
+    text = lambda n: " ".join("".join(rng.choices("abcdef", k=5)) for _ in range(n))
+    items = [(f"i{k}", text(rng.choice([3, 40, 300]))) for k in range(12)] + [("none", None)]
+    docs = [(k, f"{text(20)} {items[k % 12][1][-120:]} {text(5)} {items[k % 7][1][:90]}") for k in range(30)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    whole = sorted(map(tuple, mark_quotes(docs, benchmark).collect()), key=str)
+    assert any(len(row[3]) > 1 for row in whole)
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 2500)
+    assert len(list(decontamination._item_blocks(benchmark, 100))) > 2
+    assert sorted(map(tuple, mark_quotes(docs, benchmark).collect()), key=str) == whole
+
+
 def test_empty_benchmark_and_clashing_columns(spark):
     schema = "doc_id long, text string, items string, n_hit int"
     docs = spark.createDataFrame([(1, "a b c", None, 1), (2, None, "x", 2)], schema)
