@@ -31,6 +31,7 @@ CURRENT_RIDES = GoldTable(
     keys=("ride_id", "content"),
     key_columns=lambda: {"content": _unmatched()},
     partials=lambda: [F.max(F.struct(*_RANK)).alias("latest"), F.count(F.lit(1)).alias("versions")],
+    single=lambda: [F.struct(*_RANK).alias("latest"), F.lit(1).cast("long").alias("versions")],
     merges=lambda: [F.max("latest").alias("latest"), F.sum("versions").alias("versions")],
     finish=lambda: [
         "ride_id",

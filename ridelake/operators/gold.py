@@ -59,6 +59,9 @@ class GoldTable:
     shard: Callable[[int], Column]
     order: tuple[str, ...] = ()
     schema: object = None
+    #: Partials of a row by itself.  Tables with about as many groups as rows have them; they are
+    #: stored as partials and merged row by row while they stream in.
+    single: Callable[[], list[Column]] | None = None
 
 
 def _count(name: str = "rows") -> Column:

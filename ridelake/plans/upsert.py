@@ -113,6 +113,40 @@ def upsert_groups(
         sharded.unpersist()
 
 
+_MERGED = "_slot_in_use.json"
+
+
+def is_merged(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`merge_rows` has written the table at ``path``."""
+    return path_exists(spark, f"{path.rstrip('/')}/{_MERGED}")
+
+
+def _merged(spark: SparkSession, path: str, format: str) -> tuple[dict, list[DataFrame]]:
+    """The slot in use with its latest batch, and the partials in it, if there are any."""
+    if not is_merged(spark, path):
+        return {SLOT: 1, "batch": -1}, []
+    in_use = json.loads(read_text(spark, f"{path.rstrip('/')}/{_MERGED}"))
+    return in_use, [spark.read.format(format).load(f"{path.rstrip('/')}/{SLOT}={in_use[SLOT]}")]
+
+
+def merge_rows(rows: DataFrame, batch: int, path: str, table: GoldTable, format: str = "parquet") -> None:
+    """Merge the rows of a micro-batch into a table that has about as many groups as rows.
+
+    Nearly every batch touches all shards of such a table, so it has none.  Stored and new
+    partials meet in one exchange, and the result goes to the slot that is not in use.  The
+    slot is put in use together with the batch's number: a repeated batch changes nothing.
+    """
+    spark = rows.sparkSession
+    in_use, stored = _merged(spark, path, format)
+    if batch <= in_use["batch"]:
+        return
+    new = rows.withColumns(table.key_columns()).select(*table.keys, *table.single())
+    slot = 1 - in_use[SLOT]
+    writer = merge_partials([*stored, new], table).write.format(format).mode("overwrite")
+    writer.option("compression", "zstd").save(f"{path.rstrip('/')}/{SLOT}={slot}")
+    replace_text(spark, f"{path.rstrip('/')}/{_MERGED}", json.dumps({SLOT: slot, "batch": batch}))
+
+
 def state_path(root: str, table: GoldTable) -> str:
     return f"{root.rstrip('/')}/state/{table.name}"
 
@@ -124,7 +158,9 @@ def gold_path(root: str, table: GoldTable) -> str:
 def read_gold(
     spark: SparkSession, path: str, table: GoldTable, format: str = "parquet"
 ) -> DataFrame:
-    """The published columns of a sharded gold table, in table order."""
+    """The published columns of a stored gold table, in table order."""
+    if table.single and (stored := _merged(spark, path, format)[1]):
+        return finish(stored[0], table).select(*table.schema.fieldNames())
     return _load(spark, path, table.schema, format).select(*table.schema.fieldNames())
 
 

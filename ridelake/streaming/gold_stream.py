@@ -11,16 +11,21 @@ same rows.  There is no watermark: late records update their old hour or day
 and nothing is dropped, so state grows with the number of groups (hours, days
 and statuses, drivers), not with the number of records.  For many groups use
 the RocksDB state store provider.
+
+A table with about as many groups as rows would hold all rows as state.  Such a
+table (``GoldTable.single``) needs no state store: each micro-batch is merged with
+the stored partials themselves.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ridelake.operators.cleaning import clean_rides
 from ridelake.operators.gold import GoldTable, finish, gold_partials
-from ridelake.plans.upsert import DEFAULT_SHARDS, upsert_groups
+from ridelake.plans.upsert import DEFAULT_SHARDS, is_merged, merge_rows, upsert_groups
+from ridelake.sources.files import path_exists
 from ridelake.streaming.ingest import bronze_from_records
 
 
@@ -53,16 +58,22 @@ def keep_gold_current(
     stored silver table feeds the gold table, so the topic is read and parsed
     only once, by the bronze ingest.
     """
+    if table.single:
+        spark = silver.sparkSession
+        if is_merged(spark, path) and not path_exists(spark, f"{checkpoint.rstrip('/')}/offsets"):
+            raise RuntimeError(f"{path} was written under another checkpoint than {checkpoint}")
+        writer = silver.writeStream.foreachBatch(lambda batch, number: merge_rows(batch, number, path, table, format))
+        return _start(writer, checkpoint, trigger)
     partials = gold_partials(silver, table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_groups(finish(batch, table), path, table, shards, format)
 
-    writer = (
-        partials.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
-    )
+    return _start(partials.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

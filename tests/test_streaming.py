@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.operators.cleaning import clean_rides
+from ridelake.operators.cleaning import bronze_from_events, clean_rides
+from ridelake.operators.current import CURRENT_RIDES, current_rides
 from ridelake.operators.gold import (
     DRIVER_STATS,
     GOLD_TABLES,
@@ -16,9 +17,9 @@ from ridelake.operators.gold import (
     gold,
 )
 from ridelake.operators.quality import quarantine_malformed
-from ridelake.plans.upsert import build_incremental, gold_path, merge_increment, read_gold
+from ridelake.plans.upsert import build_incremental, gold_path, merge_increment, merge_rows, read_gold
 from ridelake.sources.topic import read_messages
-from ridelake.streaming.gold_stream import stream_gold
+from ridelake.streaming.gold_stream import keep_gold_current, stream_gold
 from ridelake.streaming.ingest import (
     append_stream,
     bronze_from_records,
@@ -31,7 +32,7 @@ from ridelake.streaming.ingest import (
 
 import edge_cases
 from compare import rows_of
-from ridelake.schemas import BRONZE_SCHEMA
+from ridelake.schemas import BRONZE_SCHEMA, EVENT_SCHEMA
 
 CAUGHT_UP = {"availableNow": True}
 INCREMENTAL = GOLD_TABLES + (PASSENGER_STATS, HOURLY_REVENUE_BY_STATUS)
@@ -233,7 +234,6 @@ def test_silver_kept_current_from_the_bronze_stream(spark, scratch, odd_records)
 
     from ridelake.operators.gold import DRIVER_STATS
     from ridelake.schemas import SILVER_SCHEMA
-    from ridelake.streaming.gold_stream import keep_gold_current
 
     gold_path_ = os.path.join(scratch, "gold")
     silver_stream = spark.readStream.schema(SILVER_SCHEMA).parquet(silver)
@@ -319,3 +319,31 @@ def test_an_incremental_table_can_start_without_rows(spark, scratch, odd_records
     assert read_gold(spark, path, DRIVER_STATS).count() == 0
     merge_increment(silver, scratch, DRIVER_STATS, increment=1)
     assert rows_of(read_gold(spark, path, DRIVER_STATS).collect()) == rows_of(gold(silver, DRIVER_STATS).collect())
+
+
+def test_rides_are_merged_without_keeping_them_as_state(spark, scratch):
+    path, checkpoint, landing = (os.path.join(scratch, name) for name in ("rides", "ck-rides", "events"))
+    row = lambda ride, price, created: (ride, "p", "d", "completed", 1.0, price, None, None, created)
+    # Made up for the test: a correction, then an older version that comes late, and rides without an id.
+    parts = [
+        [row("a", 1.0, "2025-03-01T10:00:00"), row("b", 5.0, None), row(None, 7.0, None)],
+        [row("a", 2.0, "2025-03-02T10:00:00"), row(None, 7.0, None)],
+        [row("a", 3.0, "2025-02-01T10:00:00"), row("c", 4.0, None)],
+    ]
+    run = lambda place: run_until_caught_up(
+        keep_gold_current(
+            bronze_from_events(spark.readStream.schema(EVENT_SCHEMA).parquet(landing)), CURRENT_RIDES, path, place, trigger=CAUGHT_UP
+        )
+    )
+    for part in parts:
+        spark.createDataFrame(part, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        run(checkpoint)
+    rides = lambda: sorted((r.ride_id or "", r.price, r.versions) for r in current_rides(read_gold(spark, path, CURRENT_RIDES)).collect())
+    expected = [("", 7.0, 1), ("", 7.0, 1), ("a", 2.0, 3), ("b", 5.0, 1), ("c", 4.0, 1)]
+    assert rides() == expected
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
+    # A batch that is repeated after a failure counts once.
+    merge_rows(bronze_from_events(spark.createDataFrame(parts[2], EVENT_SCHEMA)), 2, path, CURRENT_RIDES)
+    assert rides() == expected
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        run(os.path.join(scratch, "ck-other"))
