@@ -165,6 +165,12 @@ def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(counts)], ["term", "documents"])
 
 
+def term_counts(rows: DataFrame) -> DataFrame:
+    """For each word's hash, in how many rows' ``text`` it stands."""
+    words = rows.select("text").mapInArrow(_document_terms, "term long, documents long")
+    return words.groupBy("term").agg(F.sum("documents").alias("documents"))
+
+
 def _found(rows: DataFrame) -> DataFrame:
     """``found`` for rows of doc_id, text and text_key, the hash of the text."""
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -190,13 +196,8 @@ def _found(rows: DataFrame) -> DataFrame:
         .where(F.col("texts") >= LEAST_TEXTS)
         .checkpoint()
     )
-    held = (
-        rows.select("text").mapInArrow(_document_terms, "term long, documents long")
-        .join(pairs.select("term").distinct(), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.sum("documents").alias("documents"))
-    )
-    revealing = pairs.join(held, "term").where(F.col("together") >= DISCLOSURE * F.col("documents"))
+    # Summed before they meet the pairs, so a frequent word joins as one row.
+    revealing = pairs.join(term_counts(rows), "term").where(F.col("together") >= DISCLOSURE * F.col("documents"))
     terms = (
         together.join(revealing.select("entity", "term"), ["entity", "term"])
         .groupBy("text_key")

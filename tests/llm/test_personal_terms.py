@@ -7,7 +7,7 @@ import re
 import time
 from collections import defaultdict
 
-from ridelake.llm.personal_data import find_personal_data, personal_data, sanitize_documents
+from ridelake.llm.personal_data import find_personal_data, personal_data, sanitize_documents, term_counts
 
 # Made up for the tests: people, addresses and the words they are known by.
 PEOPLE = {"ada@example.org": "Œuvre", "bob@example.org": "tuba 李", "198.51.100.7": "router"}
@@ -72,3 +72,9 @@ def test_texts_of_very_many_entities_take_seconds(spark):
 def test_empty_tables_stay_empty(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(nothing).collect() == [] == sanitize_documents(nothing).collect()
+
+
+def test_words_are_summed_over_all_texts(spark):
+    texts = ["bread and Bread", "bread", None, "tuba", ""] * 40
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+    assert sorted(r.documents for r in term_counts(docs).collect()) == [40, 40, 80]
